@@ -75,3 +75,86 @@ def first_row_per_key(box: DataFrame) -> DataFrame:
     )
     rows = box.where(F.col("date").isNotNull() & F.col("playerId").isNotNull())
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+# ---------------------------------------------------------------- jobs
+
+def daily_activity_rollup(spark, root: str) -> DataFrame:
+    """One activity row per player-day from the distinct box-score rows."""
+    from panelcast.sources.tables import table
+
+    return daily_rollup(table(spark, root, "player_box_scores"))
+
+
+def first_box_row_per_key(spark, root: str) -> DataFrame:
+    """The first box row of each player-day (by game time, then game id)."""
+    from panelcast.sources.tables import table
+
+    box = table(spark, root, "player_box_scores", ["date", "playerId", "gamePk", "gameTimeUTC", "teamId", "battingOrder"])
+    return first_row_per_key(box).select("date", "playerId", "gamePk", "teamId", "battingOrder")
+
+
+def attach_activity_job(spark, root: str) -> DataFrame:
+    """Panel rows with the day's game count, hits and home runs; zeros and
+    hasGame = 0 when the player did not play."""
+    from panelcast.sources.tables import panel, table
+
+    box = table(spark, root, "player_box_scores", ["date", "playerId", "gamePk", "hits", "homeRuns"])
+    act = distinct_box(box).groupBy("date", "playerId").agg(
+        F.lit(1).alias("hasGame"),
+        F.count(F.lit(1)).alias("numGames"),
+        F.max("hits").alias("hits"),
+        F.max("homeRuns").alias("homeRuns"),
+    )
+    p = panel(spark, root).select("date", "playerId")
+    return attach_activity(p, act, columns=("hasGame", "numGames", "hits", "homeRuns"))
+
+
+EXPECTED_ROLLUP_COLUMNS: tuple[str, ...] = ("date", "playerId", *ACTIVITY_COLUMNS)
+
+
+def column_contract(actual: Sequence[str], expected: Sequence[str], spark) -> DataFrame:
+    """One row per position of the longer list: expected name, actual name
+    (null past the end of a list) and whether they are equal."""
+    n = max(len(actual), len(expected))
+    rows = [
+        (i + 1, expected[i] if i < len(expected) else None, actual[i] if i < len(actual) else None)
+        for i in range(n)
+    ]
+    df = spark.createDataFrame(rows, "position int, expected string, actual string")
+    return df.withColumn("ok", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
+
+
+def column_contract_check(spark, root: str) -> DataFrame:
+    """The activity rollup's column names and order against the stored list."""
+    return column_contract(daily_activity_rollup(spark, root).columns, EXPECTED_ROLLUP_COLUMNS, spark)
+
+
+DAILY_ACTIVITY_ROLLUP_SQL = """
+WITH b AS (
+  SELECT DISTINCT ON (date, playerId, gamePk) * FROM player_box_scores
+  WHERE date IS NOT NULL AND playerId IS NOT NULL
+)
+SELECT date, playerId, count(*) AS numGames, 1 AS hasGame, CAST(max(home) AS INTEGER) AS home,
+  median(hour(gameTimeUTC) + minute(gameTimeUTC) / 60.0) AS gameHour,
+  CAST(arg_min_null(positionCode, (gameTimeUTC IS NULL, gameTimeUTC, gamePk)) AS INTEGER) AS positionCode,
+  CAST(min(battingOrder) AS INTEGER) AS battingOrder,
+  """ + ",\n  ".join(f"max({s}) AS {s}" for s in STAT_COLUMNS) + """
+FROM b GROUP BY date, playerId
+"""
+
+FIRST_BOX_ROW_PER_KEY_SQL = """
+SELECT date, playerId, gamePk, teamId, battingOrder FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, playerId ORDER BY gameTimeUTC NULLS LAST, gamePk) AS rn
+  FROM player_box_scores WHERE date IS NOT NULL AND playerId IS NOT NULL
+) WHERE rn = 1
+"""
+
+ATTACH_ACTIVITY_SQL = """
+WITH panel AS (SELECT DISTINCT date, playerId FROM engagement),
+b AS (SELECT DISTINCT ON (date, playerId, gamePk) * FROM player_box_scores WHERE date IS NOT NULL AND playerId IS NOT NULL),
+act AS (SELECT date, playerId, count(*) AS n, max(hits) AS hits, max(homeRuns) AS homeRuns FROM b GROUP BY 1, 2)
+SELECT panel.date, panel.playerId, CASE WHEN act.n IS NULL THEN 0 ELSE 1 END AS hasGame,
+  coalesce(act.n, 0) AS numGames, coalesce(act.hits, 0) AS hits, coalesce(act.homeRuns, 0) AS homeRuns
+FROM panel LEFT JOIN act USING (date, playerId)
+"""

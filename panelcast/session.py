@@ -54,6 +54,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write `df` as Parquet (into `path`, else a fresh folder under the shared
+    checkpoint folder) and return the table read back.
+
+    Fitted lookups and state are written this way so later steps read a small,
+    already-computed table instead of re-running the plan that made it."""
+    spark = df.sparkSession
+    target = path or work_dir(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise into the shared checkpoint folder so that a lost executor
     only recomputes from here, not from the scan."""

@@ -59,3 +59,33 @@ def with_active(panel_df: DataFrame, box: DataFrame, spec: PanelSpec = BASEBALL,
 def active_panel(spark: SparkSession, root: str, spec: PanelSpec = BASEBALL) -> DataFrame:
     """Distinct panel with the activity flag, the input of most target jobs."""
     return with_active(panel(spark, root, spec), box_scores(spark, root, []), spec)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Exact repeats removed (all columns compared)."""
+    return df.dropDuplicates()
+
+
+# DuckDB fragments shared by the reference SQL of the target jobs: the
+# distinct panel and the panel with its activity flag.
+PANEL_SQL = "panel AS (SELECT DISTINCT date, playerId, target1, target2, target3, target4 FROM engagement)"
+ACTIVE_PANEL_SQL = PANEL_SQL + """,
+act AS (SELECT DISTINCT date, playerId FROM player_box_scores WHERE date IS NOT NULL AND playerId IS NOT NULL),
+ap AS (
+  SELECT panel.*, CASE WHEN act.playerId IS NULL THEN 0 ELSE 1 END AS active
+  FROM panel LEFT JOIN act USING (date, playerId)
+)"""
+
+
+def ranges_sql(column: str, ranges, *, exclusive: bool = False) -> str:
+    """SQL text for an OR of date ranges, matching `in_ranges`."""
+    lo_op, hi_op = (">", "<") if exclusive else (">=", "<=")
+    parts = []
+    for lo, hi in ranges:
+        conds = []
+        if lo is not None:
+            conds.append(f"{column} {lo_op} DATE '{lo.isoformat()}'")
+        if hi is not None:
+            conds.append(f"{column} {hi_op} DATE '{hi.isoformat()}'")
+        parts.append("(" + " AND ".join(conds or ["TRUE"]) + ")")
+    return "(" + " OR ".join(parts) + ")"

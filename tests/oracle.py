@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -29,18 +30,25 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    """Bring a cell from either engine to one comparable form: numbers as
+    rounded floats, midnight timestamps as dates, missing values as None."""
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
             return None
-        return round(v, 6)
+        return round(float(v), 6)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        v = v.replace(tzinfo=None)
+        return v.date() if v.time() == dt.time(0) else v
     return v
 
 
