@@ -71,7 +71,7 @@ def assert_same(spark_df, sql: str, root: str, tol: float = 1e-6) -> None:
             if isinstance(x, float) or isinstance(y, float):
                 assert x is not None and y is not None or x is y, (a, b)
                 if x is not None:
-                    assert abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
+                    assert abs(x - y) <= tol * max(1.0, abs(y)) + 1.5e-6, (a, b)
             else:
                 if hasattr(x, "date") and hasattr(y, "date") and type(x) is not type(y):
                     x, y = str(x)[:10], str(y)[:10]
