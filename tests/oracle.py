@@ -40,7 +40,7 @@ def _norm(v):
         if isinstance(v, float) and math.isnan(v):
             return None
         return round(float(v), 6)
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
         return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item())
