@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.medians import grouped_stats
@@ -18,7 +18,7 @@ from panelcast.functions.scalar import guarded_corr
 from panelcast.operators.activity import distinct_box
 from panelcast.operators.history import expanding_history_of
 from panelcast.sources.tables import PANEL_SQL, active_panel, distinct_rows, panel, table
-from panelcast.spec import BASEBALL, STAT_COLUMNS, TARGETS
+from panelcast.spec import STAT_COLUMNS, TARGETS
 
 CORR_FEATURES: tuple[str, ...] = ("numGames", *STAT_COLUMNS, *TARGETS)
 
@@ -64,7 +64,6 @@ def top_correlated_features(spark: SparkSession, root: str, k: int = 30) -> Data
     """The k features with the highest signed mean correlation (a top-k report)."""
     c = correlations(activity_panel(spark, root), CORR_FEATURES, TARGETS)
     top = c.orderBy(F.desc_nulls_last("mean_corr"), F.asc("feature")).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc_nulls_last("mean_corr"), F.asc("feature"))
     # `top` holds at most k rows, so the unpartitioned rank window is bounded.
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "mean_corr")
@@ -111,9 +110,6 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-TREND_SHIFT = {"target1": ("*", 100.0), "target2": ("-", 0.3), "target3": ("*", 1.0), "target4": ("+", 1.0)}
-
-
 def daily_target_trend(spark: SparkSession, root: str, start: dt.date = dt.date(2019, 6, 20),
                        end: dt.date = dt.date(2019, 7, 11)) -> DataFrame:
     """Per date in [start, end], the exact median of each rescaled target

@@ -163,3 +163,20 @@ def test_skew_safe_median_is_exact(spark):
     assert got["hot"] == pytest.approx(float(np.median(hot)), abs=0)
     assert got["cold"] == pytest.approx(float(np.median(cold)), abs=0)
     assert got["nan"] is None
+
+
+def test_envelope_csv_keeps_quoted_json(spark, tmp_path):
+    from panelcast.sources.feeds import unnest_feed
+    from panelcast.sources.tables import read_envelope_csv
+    from panelcast.spec import FEEDS
+    # Made-up delivery: one day, one engagement record, other feeds empty.
+    rec = '[{""date"":""2021-08-01"",""playerId"":7,""target1"":""1.5"",""target2"":2,""target3"":3,""target4"":4}]'
+    header = "date," + ",".join(FEEDS)
+    row = "20210801," + ",".join([f'"{rec}"'] + [""] * (len(FEEDS) - 1))
+    p = tmp_path / "env.csv"
+    p.write_text(header + "\n" + row + "\n")
+    env = read_envelope_csv(spark, str(p))
+    from panelcast.functions.scalar import parse_yyyymmdd
+    env = env.withColumn("env_date", parse_yyyymmdd("date"))
+    r = unnest_feed(env, "nextDayPlayerEngagement").collect()
+    assert [(x.playerId, x.target1, x.target2, x.src_pos) for x in r] == [(7, 1.5, 2.0, 0)]
