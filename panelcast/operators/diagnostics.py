@@ -87,19 +87,29 @@ PROFILED = ("engagement", "player_box_scores", "rosters", "player_transactions",
 
 def profile(df: DataFrame, name: str, date_col: str = "date") -> DataFrame:
     """One row per column: rows, distinct non-null values, nulls, date range.
-    One aggregate per table."""
+
+    Distinct counts unpivot the table to (column, value as text) pairs and
+    count distinct pairs per column: every input row becomes one narrow row
+    per column, and map-side aggregation drops repeated pairs before the
+    shuffle.  (A multi-column `count(DISTINCT ...)` would expand every row
+    once per column with all columns attached.)  Row and null counts and the
+    date range are one plain aggregate."""
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows"), F.min(date_col).alias("__min"), F.max(date_col).alias("__max")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_distinct(F.col(c)).alias(f"d{i}"), F.count_if(F.col(c).isNull()).alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    return wide.select(
-        F.lit(name).alias("table"),
-        F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols) for x in (F.lit(c), F.col(f"d{i}"), F.col(f"n{i}"))])
-        .alias("column", "distinct", "nulls"),
-        F.col("__rows").alias("rows"), F.col("__min").alias("min_date"), F.col("__max").alias("max_date"),
-    ).select("table", "column", "rows", F.col("distinct").cast("bigint"), F.col("nulls").cast("bigint"),
-             "min_date", "max_date")
+    plain = df.agg(F.count(F.lit(1)).alias("rows"), F.min(date_col).alias("min_date"),
+                   F.max(date_col).alias("max_date"),
+                   *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    nulls = plain.select(
+        F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols) for x in (F.lit(c), F.col(f"n{i}"))])
+        .alias("column", "nulls"), "rows", "min_date", "max_date")
+    text = df.select(*[F.col(c).cast("string").alias(f"v{i}") for i, c in enumerate(cols)])
+    long = text.unpivot([], [f"v{i}" for i in range(len(cols))], "k", "v").where(F.col("v").isNotNull())
+    names = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(f"v{i}"), F.lit(c))])
+    distinct = long.select("k", "v").distinct().groupBy("k").agg(F.count(F.lit(1)).alias("distinct")) \
+        .select(names[F.col("k")].alias("column"), "distinct")
+    return nulls.join(distinct, "column", "left").select(
+        F.lit(name).alias("table"), "column", F.col("rows").cast("bigint"),
+        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"), F.col("nulls").cast("bigint"),
+        "min_date", "max_date")
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:

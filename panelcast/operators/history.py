@@ -176,14 +176,15 @@ def snapshot_of(ap: DataFrame, spec: PanelSpec = BASEBALL, naming=lambda i, t: t
 
 def fill_from_fallback(rows: DataFrame, snapshot: DataFrame, spec: PanelSpec = BASEBALL) -> DataFrame:
     """Left-join each row's entity snapshot; every null cell, for known and
-    unknown entities alike, takes the fallback row's value.  The fallback row
-    enters as one scalar subquery (a struct of all its statistics), which
-    Spark evaluates once and inlines as a constant."""
+    unknown entities alike, takes the fallback row's value.  The fallback is
+    one row of statistics, read once and inlined as constants."""
     stats = [c for c in snapshot.columns if c != spec.entity]
     own = snapshot.where(F.col(spec.entity) != FALLBACK_ID)
-    fb = snapshot.where(F.col(spec.entity) == FALLBACK_ID).select(F.struct(*stats).alias("fb")).limit(1).scalar()
+    fb_row = snapshot.where(F.col(spec.entity) == FALLBACK_ID).limit(1).collect()
+    fb = fb_row[0].asDict() if fb_row else {c: None for c in stats}
     joined = rows.join(own, spec.entity, "left")
-    return joined.select(*rows.columns, *[F.coalesce(F.col(c), fb.getField(c)).alias(c) for c in stats])
+    return joined.select(*rows.columns,
+                         *[F.coalesce(F.col(c), F.lit(fb[c]).cast("double")).alias(c) for c in stats])
 
 
 def attach_snapshot_of(rows: DataFrame, snapshot: DataFrame, spec: PanelSpec = BASEBALL) -> DataFrame:
