@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.scalar import utc_hour
@@ -15,15 +15,13 @@ BOX_KEY = ("date", "playerId", "gamePk")
 
 
 def distinct_box(box: DataFrame) -> DataFrame:
-    """Distinct box rows with a date and entity, hash-partitioned by (date, entity).
-
-    Partitioning by the day key first lets the dedupe on (date, entity, game)
-    and the rollup on (date, entity) share one shuffle."""
-    return (
-        box.where(F.col("date").isNotNull() & F.col("playerId").isNotNull())
-        .repartition("date", "playerId")
-        .dropDuplicates(list(BOX_KEY))
-    )
+    """Distinct box rows with a date and entity (rows equal on date, entity
+    and game are copies).
+
+    The dedupe is an aggregate, so copies collapse on the map side before
+    the shuffle: a re-delivery repeated any number of times costs one row
+    per task, never a skewed partition."""
+    return box.where(F.col("date").isNotNull() & F.col("playerId").isNotNull()).dropDuplicates(list(BOX_KEY))
 
 
 def _first_row_order() -> F.Column:
@@ -68,13 +66,16 @@ def attach_activity(panel_df: DataFrame, activity: DataFrame, spec: PanelSpec =
     return joined.select(*others, *filled)
 
 
-def first_row_per_key(box: DataFrame) -> DataFrame:
-    """The first box row of each (date, playerId) by game time (missing last), then game."""
-    w = Window.partitionBy("date", "playerId").orderBy(
-        F.col("gameTimeUTC").asc_nulls_last(), F.col("gamePk").asc()
-    )
+def first_row_per_key(box: DataFrame, cols: Sequence[str] = ("gamePk", "teamId", "battingOrder")) -> DataFrame:
+    """The first box row of each (date, playerId) by game time (missing
+    last), then game id.
+
+    An aggregate (`min_by` over the ordering), so each task keeps one
+    candidate per key and repeated rows never pile up in one task."""
     rows = box.where(F.col("date").isNotNull() & F.col("playerId").isNotNull())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    first = rows.groupBy("date", "playerId").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), _first_row_order()).alias("r"))
+    return first.select("date", "playerId", *[F.col("r").getField(c).alias(c) for c in cols])
 
 
 # ---------------------------------------------------------------- jobs
@@ -91,7 +92,7 @@ def first_box_row_per_key(spark, root: str) -> DataFrame:
     from panelcast.sources.tables import table
 
     box = table(spark, root, "player_box_scores", ["date", "playerId", "gamePk", "gameTimeUTC", "teamId", "battingOrder"])
-    return first_row_per_key(box).select("date", "playerId", "gamePk", "teamId", "battingOrder")
+    return first_row_per_key(box)
 
 
 def attach_activity_job(spark, root: str) -> DataFrame:
