@@ -59,14 +59,28 @@ def status_encoding_of(panel_df: DataFrame, rosters: DataFrame, spec: PanelSpec
     return target_medians(joined, "statusCode", "status_t", spec)
 
 
+# Event tables whose rows are copies when they share an id: deduplicating
+# on the id lets the job shuffle only the few columns it needs.
+EVENT_IDS = {"typeCode": ("transactionId",)}
+
+
+def distinct_events(events: DataFrame, code: str, spec: PanelSpec = BASEBALL) -> DataFrame:
+    """Distinct events with a date, entity and code, as (date, entity, code)."""
+    ids = [c for c in EVENT_IDS.get(code, ()) if c in events.columns]
+    if ids:
+        ev = events.select(*ids, spec.date, spec.entity, code).dropDuplicates(ids)
+    else:
+        ev = distinct_rows(events)
+    return ev.where(
+        F.col(spec.date).isNotNull() & F.col(spec.entity).isNotNull() & F.col(code).isNotNull()
+    ).select(spec.date, spec.entity, code)
+
+
 def event_encoding_of(panel_df: DataFrame, events: DataFrame, code: str, prefix: str,
                       spec: PanelSpec = BASEBALL) -> DataFrame:
     """Median target per event code over all dates; a player-day counts once
     per (distinct) event, so a day with two events of a code counts twice."""
-    ev = distinct_rows(events).where(
-        F.col(spec.date).isNotNull() & F.col(spec.entity).isNotNull() & F.col(code).isNotNull()
-    )
-    joined = ev.select(spec.date, spec.entity, code).join(panel_df, spec.key, "inner")
+    joined = distinct_events(events, code, spec).join(panel_df, spec.key, "inner")
     return target_medians(joined, code, prefix, spec)
 
 
@@ -130,7 +144,8 @@ def event_maxima(events: DataFrame, code: str, encoding: DataFrame, prefix: str,
     """Per player-day with events: column-wise maximum of the events' encodings
     (an unseen code counts 0).  Aggregated before it meets the panel."""
     n = len(spec.targets)
-    ev = distinct_rows(events).where(
+    # A maximum ignores repeats, so the events need no dedupe here.
+    ev = events.where(
         F.col(spec.date).isNotNull() & F.col(spec.entity).isNotNull() & F.col(code).isNotNull()
     ).select(spec.date, spec.entity, code)
     looked = ev.join(bounded_broadcast(encoding), code, "left")
