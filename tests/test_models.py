@@ -152,3 +152,28 @@ def test_feature_matrix_contract(spark, data_dir, tmp_path):
     m = build.matrix
     assert m.columns[-488:] == fe.FEATURES
     assert m.count() == m.select("date", "playerId").distinct().count()
+
+
+def test_network_learns_planted_signal(spark):
+    df = _planted(spark, n=600)
+    data = df.select(F.lit(D(2021, 1, 1)).alias("date"), F.col("id").alias("playerId"), F.array("a", "b", "c", "d").alias("x"),
+                     F.col("y").alias("y1"), "train")
+    cfg = network.NetConfig(hidden=8, rate=0.05, epochs=60, curve_every=20)
+    net = network.train_network(spark, data, 4, 1, cfg, ["a", "b", "c", "d"])
+    assert [e for e, *_ in net.curve] == [20, 40, 60]
+    assert net.curve[-1][1] < net.curve[0][1]
+    pdf = df.toPandas()
+    const = float(np.abs(pdf.loc[~pdf.train, "y"] - pdf.loc[pdf.train, "y"].median()).mean())
+    assert net.curve[-1][3] < const
+
+
+def test_forest_beats_constant_mean(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    train, hold = baselines.baseline_split(spark, root)
+    preds = baselines.random_forest_baseline(spark, root)
+    got = {r.target: r.mae for r in holdout_mae_of(hold, preds).collect()}
+    means = train.agg(*[F.avg(f"target{i}").alias(f"pred{i}") for i in range(1, 5)]).first()
+    const = hold.select("date", "playerId", *[F.lit(means[f"pred{i}"]).alias(f"pred{i}") for i in range(1, 5)])
+    base = {r.target: r.mae for r in holdout_mae_of(hold, const).collect()}
+    for i in range(1, 5):
+        assert got[f"target{i}"] <= base[f"target{i}"] + 1e-9
