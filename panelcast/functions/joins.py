@@ -19,8 +19,12 @@ MAX_BROADCAST_ROWS = 200_000
 def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast `lookup` only after checking that it has at most `max_rows` rows.
 
-    Lookups are written tables, so the count reads Parquet footers, not data."""
-    n = lookup.limit(max_rows + 1).count()
+    Lookups are written tables, so the count reads Parquet footers, not data;
+    the result is remembered on the DataFrame, so a lookup reused every
+    serving day is counted once."""
+    known = getattr(lookup, "_checked_rows", None)
+    n = known if known is not None else lookup.limit(max_rows + 1).count()
+    lookup._checked_rows = n
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 

@@ -180,8 +180,11 @@ def fill_from_fallback(rows: DataFrame, snapshot: DataFrame, spec: PanelSpec = B
     one row of statistics, read once and inlined as constants."""
     stats = [c for c in snapshot.columns if c != spec.entity]
     own = snapshot.where(F.col(spec.entity) != FALLBACK_ID)
-    fb_row = snapshot.where(F.col(spec.entity) == FALLBACK_ID).limit(1).collect()
-    fb = fb_row[0].asDict() if fb_row else {c: None for c in stats}
+    fb = getattr(snapshot, "_fallback_values", None)
+    if fb is None:
+        fb_row = snapshot.where(F.col(spec.entity) == FALLBACK_ID).limit(1).collect()
+        fb = fb_row[0].asDict() if fb_row else {c: None for c in stats}
+        snapshot._fallback_values = fb
     joined = rows.join(own, spec.entity, "left")
     return joined.select(*rows.columns,
                          *[F.coalesce(F.col(c), F.lit(fb[c]).cast("double")).alias(c) for c in stats])
