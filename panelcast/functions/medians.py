@@ -30,6 +30,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.scalar import no_nan
 
 DEFAULT_ACCURACY = 10_000
+# Groups up to this many rows may use the single-pass `median` aggregate,
+# which holds a group's values in one task (about 32 bytes per value and
+# measure).  Larger groups take the two-pass bracket selection.
+SINGLE_PASS_ROWS = 200_000
 _ONE_KEY = "__all__"
 
 
@@ -41,11 +45,15 @@ def grouped_stats(
     *,
     bounded: bool = False,
     accuracy: int = DEFAULT_ACCURACY,
+    single_pass_rows: int = SINGLE_PASS_ROWS,
 ) -> DataFrame:
     """Exact medians and means per group of `keys` (no keys: one global row).
 
     `bounded=True` promises that no group can grow with the data (for example
     one entity's days), which allows Spark's single-pass `median` aggregate.
+    Otherwise the largest group is measured first (one small aggregate), and
+    the single pass is used only when it holds at most `single_pass_rows`
+    rows; beyond that the bracket selection keeps every task small.
     Rows with a null key are dropped, as a group-by in pandas would."""
     medians = dict(medians or {})
     means = dict(means or {})
@@ -59,6 +67,9 @@ def grouped_stats(
     else:
         keys_ = keys
 
+    if medians and not bounded and single_pass_rows > 0:
+        largest = src.groupBy(*keys_).count().agg(F.max("count")).first()[0]
+        bounded = largest is None or largest <= single_pass_rows
     if bounded or not medians:
         aggs = [F.median(no_nan(e).cast("double")).alias(n) for n, e in medians.items()]
         aggs += [F.avg(no_nan(e).cast("double")).alias(n) for n, e in means.items()]

@@ -159,7 +159,8 @@ def test_skew_safe_median_is_exact(spark):
     cold = rng.exponential(3.0, 101).round(3)
     rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [("hot", None), ("nan", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
-    got = {r.g: r.m for r in grouped_stats(df, ["g"], medians={"m": F.col("v")}, accuracy=100).collect()}
+    got = {r.g: r.m for r in grouped_stats(df, ["g"], medians={"m": F.col("v")}, accuracy=100,
+                                           single_pass_rows=0).collect()}
     assert got["hot"] == pytest.approx(float(np.median(hot)), abs=0)
     assert got["cold"] == pytest.approx(float(np.median(cold)), abs=0)
     assert got["nan"] is None
@@ -180,3 +181,12 @@ def test_envelope_csv_keeps_quoted_json(spark, tmp_path):
     env = env.withColumn("env_date", parse_yyyymmdd("date"))
     r = unnest_feed(env, "nextDayPlayerEngagement").collect()
     assert [(x.playerId, x.target1, x.target2, x.src_pos) for x in r] == [(7, 1.5, 2.0, 0)]
+
+
+def test_single_pass_and_bracket_medians_agree(spark):
+    rng = np.random.default_rng(11)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 5, 5000), rng.normal(size=5000).round(4))]
+    df = spark.createDataFrame(rows, "g int, v double")
+    a = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}).collect())
+    b = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}, single_pass_rows=0).collect())
+    assert a == b
