@@ -50,6 +50,7 @@ def in_ranges(date: str | Column, ranges: Iterable[DateRange], *, exclusive: boo
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:
+    """A yyyyMMdd number or text as a date."""
     return F.to_date(col(c).cast("string"), "yyyyMMdd")
 
 
@@ -70,6 +71,7 @@ def lenient_int(c: str | Column) -> Column:
 
 
 def date_to_epoch_ns(c: str | Column, default: dt.date) -> Column:
+    """A date as nanoseconds since 1970-01-01, with `default` standing in for null."""
     return F.unix_date(F.coalesce(col(c), F.lit(default))).cast("long") * F.lit(86_400_000_000_000)
 
 

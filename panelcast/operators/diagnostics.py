@@ -57,6 +57,7 @@ def activity_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of numGames, the 72 statistics and the targets with each target."""
     return correlations(activity_panel(spark, root), CORR_FEATURES, TARGETS)
 
 
@@ -113,6 +114,7 @@ def profile(df: DataFrame, name: str, date_col: str = "date") -> DataFrame:
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct values, nulls and date range for every column of the six raw tables."""
     out = None
     for t in PROFILED:
         p = profile(table(spark, root, t), t)

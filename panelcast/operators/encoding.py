@@ -156,6 +156,7 @@ def event_maxima(events: DataFrame, code: str, encoding: DataFrame, prefix: str,
 
 def attach_event_encodings_of(panel_df: DataFrame, tran: DataFrame, tran_enc: DataFrame, awards: DataFrame,
                               award_enc: DataFrame, spec: PanelSpec = BASEBALL) -> DataFrame:
+    """Left-join per-day event maxima for transactions and awards; no event gives 0."""
     n = len(spec.targets)
     tmax = event_maxima(tran, "typeCode", tran_enc, "tran_t", spec)
     amax = event_maxima(awards, "awardId", award_enc, "award_t", spec)
@@ -207,26 +208,32 @@ def transaction_encoding(spark: SparkSession, root: str, out: str | None = None)
 
 
 def award_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Median of each target per award id over all dates; a player-day counts once per award."""
     return event_encoding_of(_root_panel(spark, root), table(spark, root, "player_awards"), "awardId", "award_t")
 
 
 def position_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Median of each target per game position code, one row per game, in the 2018-2020 seasons."""
     return position_encoding_of(_root_panel(spark, root), table(spark, root, "player_box_scores"))
 
 
 def team_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Median of each target per team over the players' game days."""
     return team_encoding_of(_root_panel(spark, root), table(spark, root, "player_box_scores"))
 
 
 def year_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: all, active and idle target medians inside each season's opening window."""
     return year_encoding_of(active_panel(spark, root))
 
 
 def month_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Per month number: all, active and idle target medians over the years before 2020."""
     return month_encoding_of(active_panel(spark, root))
 
 
 def weekday_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Per weekday (Monday = 0): all, active and idle target medians over in-season days."""
     return weekday_encoding_of(active_panel(spark, root))
 
 
@@ -252,6 +259,7 @@ def attach_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_event_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows with the column-wise maximum of the day's transaction and award encodings."""
     p = _root_panel(spark, root)
     tran = table(spark, root, "player_transactions")
     awards = table(spark, root, "player_awards")
@@ -261,6 +269,7 @@ def attach_event_encodings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_calendar_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Panel rows with year, month and weekday encodings, regime picked by the row's activity."""
     ap = active_panel(spark, root)
     y = write_table(year_encoding_of(ap), "year_encoding")
     m = write_table(month_encoding_of(ap), "month_encoding")

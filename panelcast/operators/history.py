@@ -134,11 +134,13 @@ def rolling_columns(stats: DataFrame, spec: PanelSpec = BASEBALL, prefix: str =
 
 
 def expanding_history_of(ap: DataFrame, spec: PanelSpec = BASEBALL) -> DataFrame:
+    """History table: expanding median, mean and both regime medians per panel row."""
     stats = point_in_time_stats(ap, spec, frames=("exp",))
     return stats.select(spec.date, spec.entity, *expanding_columns(stats, spec))
 
 
 def rolling_history_of(ap: DataFrame, spec: PanelSpec = BASEBALL, rows: int = ROLLING_ROWS) -> DataFrame:
+    """Rolling block: 45-row median, mean and own-regime median and mean per panel row."""
     stats = point_in_time_stats(ap, spec, frames=("roll",), rows=rows)
     return stats.select(spec.date, spec.entity, *rolling_columns(stats, spec))
 
@@ -191,6 +193,7 @@ def fill_from_fallback(rows: DataFrame, snapshot: DataFrame, spec: PanelSpec = B
 
 
 def attach_snapshot_of(rows: DataFrame, snapshot: DataFrame, spec: PanelSpec = BASEBALL) -> DataFrame:
+    """Serving rows with snapshot statistics, null cells filled from the pooled row."""
     filled = fill_from_fallback(rows, snapshot, spec)
     act = F.col("active") == 1
     cols = []
@@ -218,6 +221,7 @@ def history_snapshot(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def recent_snapshot(spark: SparkSession, root: str, since: dt.date = RECENT_FROM) -> DataFrame:
+    """Per-player statistics by regime over days from 2021-06-03, plus the pooled row -1."""
     ap = active_panel(spark, root).where(F.col("date") >= F.lit(since))
     return snapshot_of(ap, naming=lambda i, t: f"roll{i}")
 

@@ -16,6 +16,7 @@ from panelcast.spec import BASEBALL, PanelSpec
 
 
 def table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One raw table of the folder, optionally projected so the scan reads only those columns."""
     df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
