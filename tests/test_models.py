@@ -177,3 +177,24 @@ def test_forest_beats_constant_mean(spark, data_dir):
     base = {r.target: r.mae for r in holdout_mae_of(hold, const).collect()}
     for i in range(1, 5):
         assert got[f"target{i}"] <= base[f"target{i}"] + 1e-9
+
+
+def test_network_job_laws(spark, data_dir):
+    """The registered network jobs on the smallest tables: 35 curve rows,
+    non-negative values, falling loss, and a holdout error below the
+    constant train-median predictor."""
+    root = os.path.join(data_dir, "sf0.001")
+    curve = network.learning_curve(spark, root).orderBy("epoch").collect()
+    assert [r.epoch for r in curve] == list(range(20, 701, 20))
+    assert all(min(r.loss, r.train_mae, r.val_mae) >= 0 for r in curve)
+    assert curve[-1].loss < curve[0].loss
+    net, data, _ = network.trained(spark, root)
+    hold = data.where(~F.col("train")).select("date", "playerId", *[F.col(f"y{i}").alias(f"target{i}")
+                                                                   for i in range(1, 5)])
+    got = {r.target: r.mae for r in holdout_mae_of(hold, network.network_multi_target(spark, root)).collect()}
+    meds = data.where("train").agg(*[F.median(f"y{i}").alias(f"pred{i}") for i in range(1, 5)]).first()
+    const = hold.select("date", "playerId", *[F.lit(meds[f"pred{i}"]).alias(f"pred{i}") for i in range(1, 5)])
+    base = {r.target: r.mae for r in holdout_mae_of(hold, const).collect()}
+    assert got["CV"] < base["CV"]
+    pruned = network.feature_pruning(spark, root).collect()
+    assert len(pruned) == 488 and all(r.max_abs >= r.mean_abs >= 0 for r in pruned)
