@@ -145,7 +145,7 @@ def test_model_store_round_trip(spark, data_dir, tmp_path):
     assert [r.path for r in first] == [r.path for r in again]     # reloaded, not refitted
 
 
-def test_feature_matrix_contract(spark, data_dir, tmp_path):
+def test_feature_matrix_columns(spark, data_dir, tmp_path):
     assert len(fe.FEATURES) == 488 and len(set(fe.FEATURES)) == 488
     assert len(fe.BASE_FEATURES) == 146 and len(fe.LAGGED) == 114
     build = fe.build_training_matrix(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "fb"))
