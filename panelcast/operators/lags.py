@@ -136,6 +136,7 @@ class LagStateStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._log: list[tuple[int, int]] | None = None     # (batch_id, version), read once
 
     def _read(self, sub: str) -> DataFrame | None:
         try:
@@ -143,13 +144,24 @@ class LagStateStore:
         except AnalysisException:
             return None
 
+    def commits(self) -> list[tuple[int, int]]:
+        """Committed (batch id, version) pairs: one small row per step, read
+        from storage once per store object and kept current by `_commit`."""
+        if self._log is None:
+            df = self._read("commits")
+            self._log = [(r.batch_id, r.version) for r in df.select("batch_id", "version").collect()] \
+                if df is not None else []
+        return self._log
+
     def versions(self) -> list[int]:
-        df = self._read("commits")
-        return sorted(r.version for r in df.select("version").collect()) if df is not None else []
+        return sorted(v for _, v in self.commits())
 
     def committed(self, batch_id: int) -> bool:
-        df = self._read("commits")
-        return df is not None and not df.where(F.col("batch_id") == batch_id).isEmpty()
+        return any(b == batch_id for b, _ in self.commits())
+
+    def last_batch(self) -> int:
+        """The largest committed batch id of a step (the seed has id -1)."""
+        return max((b for b, _ in self.commits()), default=-1)
 
     def latest(self) -> DataFrame:
         v = self.versions()
@@ -158,8 +170,10 @@ class LagStateStore:
         return self.spark.read.parquet(f"{self.path}/v={v[-1]}")
 
     def _commit(self, batch_id: int, version: int, label: str) -> None:
+        self.commits()
         row = self.spark.createDataFrame([(batch_id, version, label)], "batch_id long, version int, label string")
         row.write.mode("append").parquet(f"{self.path}/commits")
+        self._log.append((batch_id, version))
 
     def write_seed(self, state: DataFrame) -> DataFrame:
         """Write version 0 (only if the store is empty)."""
