@@ -115,3 +115,32 @@ def read_flat_csv(spark: SparkSession, path: str, schema: str, *, drop_index: bo
 def prefixed(df: DataFrame, prefix: str, keep: Sequence[str] = ("date", "playerId")) -> DataFrame:
     """Prefix every column name except `keep`, in one projection."""
     return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}{c}") for c in df.columns])
+
+
+def select_columns(df: DataFrame, keep: Sequence[str] = (), drop_prefixes: Sequence[str] = (),
+                   keep_prefixes: Sequence[str] = ()) -> DataFrame:
+    """Keep `keep` plus columns starting with any of `keep_prefixes` (all
+    columns when none are given), then drop those starting with any of
+    `drop_prefixes`; one projection, in the table's column order."""
+    def wanted(c: str) -> bool:
+        kept = (not keep and not keep_prefixes) or c in keep or any(c.startswith(p) for p in keep_prefixes)
+        return kept and not any(c.startswith(p) for p in drop_prefixes)
+
+    return df.select(*[c for c in df.columns if wanted(c)])
+
+
+def fill_constants(df: DataFrame, values: dict[str, object] | None = None, default: object = 0) -> DataFrame:
+    """Replace nulls with a constant per column (`values`), or `default` in
+    every numeric column when no per-column value is given."""
+    numeric = {c for c, t in df.dtypes if t in ("tinyint", "smallint", "int", "bigint", "float", "double")
+               or t.startswith("decimal")}
+    values = values or {}
+    out = []
+    for c in df.columns:
+        if c in values:
+            out.append(F.coalesce(F.col(c), F.lit(values[c]).cast(df.schema[c].dataType)).alias(c))
+        elif c in numeric and default is not None and not values:
+            out.append(F.coalesce(F.col(c), F.lit(default).cast(df.schema[c].dataType)).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)

@@ -190,3 +190,16 @@ def test_single_pass_and_bracket_medians_agree(spark):
     a = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}).collect())
     b = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}, single_pass_rows=0).collect())
     assert a == b
+
+
+def test_column_selection_and_constant_fill(spark):
+    from panelcast.sources.tables import fill_constants, prefixed, select_columns
+    df = spark.createDataFrame([(D(2021, 1, 1), 1, None, 2.0, None)],
+                               "date date, playerId bigint, battingOrder int, hits double, name string")
+    assert select_columns(df, keep=("date", "playerId"), keep_prefixes=("bat",)).columns == \
+        ["date", "playerId", "battingOrder"]
+    assert select_columns(df, drop_prefixes=("name", "hi")).columns == ["date", "playerId", "battingOrder"]
+    assert prefixed(df, "1d_").columns == ["date", "playerId", "1d_battingOrder", "1d_hits", "1d_name"]
+    r = fill_constants(df).first()
+    assert (r.battingOrder, r.hits, r.name) == (0, 2.0, None)
+    assert fill_constants(df, {"battingOrder": 1000}).first().battingOrder == 1000
