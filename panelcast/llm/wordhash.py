@@ -16,6 +16,9 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Bytes of words made of letters and digits; all non-ASCII characters count as letters.
+ALPHANUMERIC = np.zeros(256, bool)
+ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -64,11 +67,20 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
 def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's first word index
     (one entry more than texts)."""
+    starts, (hashes,) = stems(raw, offsets, ~_SPACE)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def stems(
+    raw: np.ndarray, offsets: np.ndarray, of_word: np.ndarray, sizes: tuple[int, ...] = ()
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where words begin, then hashes of the words and of their first `size` bytes
+    for each of `sizes`.  A word that is no longer than a size has 0 there."""
     n = len(raw)
     if n == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), [np.zeros(0, np.uint64)] * (1 + len(sizes))
     power, inverse = _power_tables(n)
-    inside = ~_SPACE[raw]
+    inside = of_word[raw]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     before = np.concatenate(([False], inside[:-1]))
@@ -77,8 +89,11 @@ def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_LOWER[raw] * power[:n], dtype=np.uint64, out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    hashes = [mix((total[ends] - total[starts]) * inverse[starts])]
+    for size in sizes:
+        stem = (total[np.minimum(starts + size, n)] - total[starts]) * inverse[starts]
+        hashes.append(np.where(ends - starts > size, mix(stem + np.uint64(size)), np.uint64(0)))
+    return starts, hashes
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
