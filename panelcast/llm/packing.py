@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.joins import bounded_broadcast
 from panelcast.llm.tokens import WordEncoder
 from panelcast.session import write_table
 
@@ -122,6 +123,7 @@ def pack_documents(
     rules = docs.sparkSession.createDataFrame(
         plan_packs(histogram, size), "length long, low long, high long, first_sequence long, offset long"
     )
+    before = bounded_broadcast(write_table(before, "pack-ranks"))
     ranked = pieces.join(before, ["length", "part"]).withColumn("rank", F.col("before") + F.col("rank_in_part"))
     placed = ranked.join(
         F.broadcast(rules.withColumnRenamed("length", "of")),
