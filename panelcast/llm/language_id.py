@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.fitting import fitted
 from panelcast.llm.toxicity import held_out
 from panelcast.llm.wordhash import chunks
 
@@ -48,11 +49,12 @@ def windows(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class Network:
     """Filter tables, one per width: (byte in filter, byte value, filter), and a softmax layer."""
 
-    def __init__(self, languages: list[str], seed: int = 5) -> None:
-        draw = np.random.default_rng(seed)
+    def __init__(self, languages: list[str], tables: list[np.ndarray] | None = None, layer: np.ndarray | None = None) -> None:
+        draw = np.random.default_rng(5)
+        shape = FILTERS * len(WIDTHS) + 1, len(languages)
         self.languages = languages
-        self.tables = [draw.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]
-        self.layer = draw.normal(0, 0.1, (FILTERS * len(WIDTHS) + 1, len(languages))).astype(np.float32)
+        self.tables = tables or [draw.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]
+        self.layer = layer if layer is not None else draw.normal(0, 0.1, shape).astype(np.float32)
 
     def fit(self, seen: np.ndarray, language: np.ndarray) -> Network:
         """Adam on cross-entropy, every language equally often in a batch."""
@@ -107,8 +109,8 @@ class Network:
         return np.concatenate(pooled, axis=1) @ self.layer[1:] + self.layer[0]
 
 
-def fit(texts: list[str], languages: list[str]) -> Network | None:
-    """A network trained on all windows of the texts; none without a text."""
+def fit(texts: list[str], languages: list[str]) -> Network:
+    """A network trained on all windows of the texts; without a text, one without languages."""
     names = sorted(set(languages))
     seen, labels = [], []
     of_text = np.array([names.index(x) for x in languages])
@@ -117,7 +119,7 @@ def fit(texts: list[str], languages: list[str]) -> Network | None:
         seen.append(found)
         labels.append(of_text[row + text])
     if not seen or not sum(map(len, seen)):
-        return None
+        return Network([])
     label = np.concatenate(labels)
     names = [names[k] for k in np.unique(label)]
     return Network(names).fit(np.concatenate(seen), np.unique(label, return_inverse=True)[1])
@@ -166,8 +168,9 @@ def identify_languages(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang"))
     known = rows.where("lang is not null and text is not null and id is not null").where(~held_out(F.col("id")))
     chosen = known.select("id").orderBy(F.xxhash64("id"), "id").limit(fit_texts)
-    sample = known.join(F.broadcast(chosen), "id").select("text", "lang").toPandas()
-    network = fit(sample["text"].tolist(), sample["lang"].tolist())
+    sample = known.join(F.broadcast(chosen), "id").select("text", "lang")
+    weights = fitted(sample, lambda texts, languages: vars(fit(texts, languages)))
+    network = Network(weights.pop("languages"), **weights) if weights["languages"] else None
     kind = dict(rows.dtypes)["id"]
     found = rows.select("id", "text").mapInArrow(partial(_predict, network=network), f"id {kind}, lang_pred string, score double")
     return found.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), "lang_pred", "score")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.fitting import fitted
 from panelcast.llm.wordhash import chunks, words as word_hashes
 from panelcast.session import write_table
 
@@ -166,8 +167,8 @@ def quality_scores(
     patterns = code[:, None] // 2 ** np.arange(len(HEURISTICS)) % 2 == 1
     good = dict(zip(code.tolist(), posteriors(patterns, counted["count"].to_numpy(float)).tolist()))
     chosen = judged.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(fit_texts)
-    sample = rows.join(F.broadcast(chosen), "id").where("length(text) > 0").select("text", "pattern").toPandas()
-    weights, bias = fit(sample["text"].tolist(), sample["pattern"].map(good).to_numpy(float))
+    sample = rows.join(F.broadcast(chosen), "id").where("length(text) > 0").select("text", "pattern")
+    weights, bias = fitted(sample, lambda texts, patterns: fit(texts, np.array([good[p] for p in patterns])))
     scored = rows.mapInArrow(partial(_score, weights=weights, bias=bias), f"id {kind}, score double")
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= keep_from).alias("keep"))
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.fitting import fitted
 from panelcast.llm.wordhash import ALPHANUMERIC, chunks, mix, stems
 
 STEM_BYTES = (4, 5, 6, 7, 8, 9, 10)
@@ -97,7 +98,7 @@ def _swapped(texts: list[str]) -> tuple[list[str], list[str]]:
     return given, [named.sub(lambda m: after[m[0].lower()], s) for s in given]
 
 
-def fit(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def fit(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
     """(feature keys, weights, bias).  Without texts of both kinds, the bias alone."""
     column = pa.array(texts, pa.large_string())
     rows = _distinct(column)
@@ -169,8 +170,8 @@ def toxicity_scores(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).where("y is not null and id is not null")
     known = known.where(~held_out(F.col("id"))).orderBy(F.xxhash64("id"), "id").limit(fit_texts)
-    sample = rows.join(F.broadcast(known), "id").select("text", "y").where("text is not null").toPandas()
-    keys, weights, bias = fit(sample["text"].tolist(), sample["y"].to_numpy(float))
+    sample = rows.join(F.broadcast(known), "id").select("text", "y").where("text is not null")
+    keys, weights, bias = fitted(sample, fit)
     kind = dict(rows.dtypes)["id"]
     scored = rows.mapInArrow(partial(_score, keys=keys, weights=weights, bias=bias), f"id {kind}, score double")
     return scored.select(
