@@ -13,7 +13,7 @@ from itertools import chain
 
 import numpy as np
 
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 500_000
 
 # Latin-1 letters stay single letters under every normalizer of the supported files.
 _LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "\u00aa\u00b5\u00ba")
