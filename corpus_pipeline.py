@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.functions.joins import bounded_broadcast
 from panelcast.llm.decontamination import passage_hits
