@@ -3,21 +3,19 @@
 Spark's `median` aggregate is exact, but its final merge holds every distinct
 value of a group in one task.  That is fine when the data bounds a group
 (one player's days), and a hazard when a few groups hold most rows (a status
-code, a calendar month, the pooled fallback row).  For those we use a
-two-pass *bracket* selection:
-
-1. per (group, measure): the count `n` and an approximate bracket
-   `[lo, hi]` around the middle ranks from `percentile_approx`, whose rank
-   error is at most `n / accuracy`, so the bracket is only a few
-   `n / accuracy` ranks wide;
-2. one more pass counts the rows below `lo` and collapses the rows inside
-   the bracket to (value, count) pairs with map-side partial aggregation;
-3. a running count over those few pairs picks the two middle values.
-
-Groups whose bracket missed the middle (never expected, but the sketch is a
-heuristic across merges) are recomputed with the exact `median` aggregate, so
-the answer is always exact.  The even-count median is the mean of the two
-middle values; nulls and NaN are skipped; a group without values gives null.
+code, a calendar month, the pooled fallback row).  For those we select the
+middle in two passes:
+
+1. per group and measure: the count and two cuts around the middle ranks, from
+   `percentile_approx`, whose rank error is at most `count / accuracy`;
+2. per group and measure: the number of rows below the cuts, and the values
+   between them as (value, count) pairs.  The cuts are broadcast, so rows are
+   counted where they lie and only these few pairs are shuffled.
+
+A running count over the pairs finds the two middle values.  Should the cuts ever
+miss the middle, both passes run again with cuts further apart, so the answer is
+always exact.  The even-count median is the mean of the two middle values; nulls
+and NaN are skipped; a group without values gives null.
 """
 
 from __future__ import annotations
@@ -27,13 +25,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.joins import bounded_broadcast
 from panelcast.functions.scalar import no_nan
+from panelcast.session import write_table
 
 DEFAULT_ACCURACY = 10_000
-# Groups up to this many rows may use the single-pass `median` aggregate,
-# which holds a group's values in one task (about 32 bytes per value and
-# measure).  Larger groups take the two-pass bracket selection.
-SINGLE_PASS_ROWS = 200_000
 _ONE_KEY = "__all__"
 
 
@@ -45,94 +41,64 @@ def grouped_stats(
     *,
     bounded: bool = False,
     accuracy: int = DEFAULT_ACCURACY,
-    single_pass_rows: int = SINGLE_PASS_ROWS,
 ) -> DataFrame:
     """Exact medians and means per group of `keys` (no keys: one global row).
 
     `bounded=True` promises that no group can grow with the data (for example
     one entity's days), which allows Spark's single-pass `median` aggregate.
-    Otherwise the largest group is measured first (one small aggregate), and
-    the single pass is used only when it holds at most `single_pass_rows`
-    rows; beyond that the bracket selection keeps every task small.
     Rows with a null key are dropped, as a group-by in pandas would."""
-    medians = dict(medians or {})
-    means = dict(means or {})
-    keys = list(keys)
+    medians = {n: no_nan(e).cast("double") for n, e in (medians or {}).items()}
+    means = {n: no_nan(e).cast("double") for n, e in (means or {}).items()}
     src = df
     for k in keys:
         src = src.where(F.col(k).isNotNull())
-    if not keys:
-        src = src.withColumn(_ONE_KEY, F.lit(0))
-        keys_ = [_ONE_KEY]
-    else:
-        keys_ = keys
-
-    if medians and not bounded and single_pass_rows > 0:
-        largest = src.groupBy(*keys_).count().agg(F.max("count")).first()[0]
-        bounded = largest is None or largest <= single_pass_rows
+    by = list(keys)
+    if not by:
+        src, by = src.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
     if bounded or not medians:
-        aggs = [F.median(no_nan(e).cast("double")).alias(n) for n, e in medians.items()]
-        aggs += [F.avg(no_nan(e).cast("double")).alias(n) for n, e in means.items()]
-        out = src.groupBy(*keys_).agg(*aggs)
+        out = src.groupBy(*by).agg(*[F.median(e).alias(n) for n, e in medians.items()],
+                                   *[F.avg(e).alias(n) for n, e in means.items()])
     else:
-        med = _bracket_medians(src, keys_, medians, accuracy)
-        if means:
-            mean_df = src.groupBy(*keys_).agg(*[F.avg(no_nan(e).cast("double")).alias(n) for n, e in means.items()])
-            out = med.join(mean_df, keys_, "inner")
-        else:
-            out = med
-    out = out.select(*keys_, *medians.keys(), *means.keys())
-    return out.drop(_ONE_KEY) if not keys else out
-
-
-def _bracket_medians(src: DataFrame, keys: list[str], medians: Mapping[str, Column], accuracy: int) -> DataFrame:
-    names = list(medians)
-    wide = src.select(*keys, *[no_nan(e).cast("double").alias(n) for n, e in medians.items()])
-    long = wide.unpivot(keys, names, "m", "v")
-    gk = keys + ["m"]
-
-    eps = 1.0 / accuracy
-    lo_p, hi_p = max(0.0, 0.5 - 3 * eps), min(1.0, 0.5 + 3 * eps)
-    stats = long.groupBy(*gk).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("br"),
-    )
-    # The stats side has one row per (group, measure); AQE broadcasts it when
-    # its measured size is under the broadcast threshold, else sort-merges.
-    joined = long.where(F.col("v").isNotNull()).join(stats, gk, "inner")
-    lo, hi = F.col("br")[0], F.col("br")[1]
-    cand = (
-        joined.where(F.col("v") <= hi)
-        .groupBy(*gk, "n", F.when(F.col("v") >= lo, F.col("v")).alias("cv"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = Window.partitionBy(*gk).orderBy(F.col("cv").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = F.sum("c").over(w)
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.floor(F.col("n") / 2)
-    ranked = cand.withColumn("end", cum - 1).withColumn("start", F.col("end") - F.col("c") + 1)
-    hit1 = (F.col("start") <= k1) & (k1 <= F.col("end"))
-    hit2 = (F.col("start") <= k2) & (k2 <= F.col("end"))
-    picked = (
-        ranked.where(F.col("cv").isNotNull())
-        .groupBy(*gk)
-        .agg(F.max(F.when(hit1, F.col("cv"))).alias("a"), F.max(F.when(hit2, F.col("cv"))).alias("b"))
-    )
-    res = stats.select(*gk, "n").join(picked, gk, "left").select(
-        *gk, "n", ((F.col("a") + F.col("b")) / 2).alias("med")
-    )
-    missed = res.where((F.col("n") > 0) & F.col("med").isNull()).select(*gk)
-    fallback = (
-        long.where(F.col("v").isNotNull())
-        .join(missed, gk, "left_semi")
-        .groupBy(*gk)
-        .agg(F.median("v").alias("fb"))
-    )
-    res = res.join(fallback, gk, "left").select(*gk, F.coalesce("med", "fb").alias("med"))
-    return res.groupBy(*keys).pivot("m", names).agg(F.first("med"))
-
-
-def grouped_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column], **kw) -> DataFrame:
-    return grouped_stats(df, keys, medians=values, **kw)
+        out = _selected_medians(src, by, medians, means, accuracy)
+    return out.select(*keys, *medians, *means)
+
+
+def _selected_medians(src: DataFrame, keys: list[str], medians: Mapping[str, Column], means: Mapping[str, Column],
+                      accuracy: int) -> DataFrame:
+    values = src.select(*keys, *[e.alias(f"v{i}") for i, e in enumerate(medians.values())],
+                        *[e.alias(f"w{i}") for i, e in enumerate(means.values())])
+    margin = 3 / accuracy
+    while True:
+        cuts = F.array(F.lit(max(0.0, 0.5 - margin)), F.lit(min(1.0, 0.5 + margin)))
+        groups = write_table(values.groupBy(*keys).agg(
+            *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(medians))],
+            *[F.percentile_approx(f"v{i}", cuts, accuracy).alias(f"cuts{i}") for i in range(len(medians))],
+            *[F.avg(f"w{i}").alias(n) for i, n in enumerate(means)]), "median_cuts")
+        middle = _middle_values(values, groups, keys, list(medians))
+        missed = F.exists(F.array(*[(F.col(f"n{i}") > 0) & F.col(n).isNull() for i, n in enumerate(medians)]), lambda m: m)
+        out = write_table(groups.join(middle, keys, "left").select(*keys, *medians, *means, missed.alias("_missed")),
+                          "medians")
+        # Cuts at the smallest and largest value can't miss.
+        if margin >= 0.5 or out.where("_missed").isEmpty():
+            return out
+        margin = min(0.5, 30 * margin)
+
+
+def _middle_values(values: DataFrame, groups: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """The median of each measure per group, null where the cuts miss the middle."""
+    measures = F.array(*[
+        F.struct(F.lit(i).alias("m"), F.col(f"n{i}").alias("n"), F.col(f"v{i}").alias("v"),
+                 F.col(f"cuts{i}")[0].alias("low"), F.col(f"cuts{i}")[1].alias("high")) for i in range(len(names))])
+    long = values.join(bounded_broadcast(groups), keys).select(*keys, F.inline(measures)).where(F.col("v") <= F.col("high"))
+    pairs = long.groupBy(*keys, "m", "n", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).count()
+    upto = Window.partitionBy(*keys, "m").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = pairs.withColumn("end", F.sum("count").over(upto)).where(F.col("v").isNotNull())
+
+    def at(measure: int, rank: Column) -> Column:
+        here = (F.col("end") > rank) & (F.col("end") - F.col("count") <= rank)
+        return F.max(F.when((F.col("m") == measure) & here, F.col("v")))
+
+    return ranked.groupBy(*keys).agg(*[
+        ((at(i, F.floor((F.col("n") - 1) / 2)) + at(i, F.floor(F.col("n") / 2))) / 2).alias(name)
+        for i, name in enumerate(names)])

@@ -101,3 +101,11 @@ def no_nan(c: str | Column) -> Column:
     """NaN becomes null, which aggregates then skip."""
     c = col(c)
     return F.when(~F.isnan(c), c)
+
+
+def one_hot(c: str | Column, values: Sequence[str], prefix: str) -> list[Column]:
+    """0/1 flags `{prefix}_1`, `{prefix}_2`, ... for the listed values, compared exactly,
+    and `{prefix}_other` for anything else, null included."""
+    c = col(c)
+    flags = [c.eqNullSafe(F.lit(v)).cast("int").alias(f"{prefix}_{i}") for i, v in enumerate(values, 1)]
+    return [*flags, (~F.coalesce(c.isin(*values), F.lit(False))).cast("int").alias(f"{prefix}_other")]

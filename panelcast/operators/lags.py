@@ -127,6 +127,38 @@ def step_state(state: DataFrame, batch: DataFrame, cols: Sequence[str], spec: Pa
     return emitted, new1.unionByName(shifted)
 
 
+def step_days(state: DataFrame, batch: DataFrame, days: Sequence[dt.date], cols: Sequence[str],
+              spec: PanelSpec = BASEBALL, depth: int = LAG_DEPTH) -> tuple[DataFrame, DataFrame]:
+    """One step per day of `days` (ascending), all in one pass: (emitted lags per batch row, next state).
+
+    `batch` has a row per served (date, entity).  Gives what `step_state` gives day by day.  With
+    the days numbered from 1 and slot k of the old state as day 1 - k, an entity's lag k on a day is its
+    last non-null value at least k days back, and the next state's slot k its last one up to k - 1
+    days before the final day.  Nulls of the old state count as 0, as they do when emitted."""
+    e = spec.entity
+    number = F.array_position(F.array(*[F.lit(d) for d in days]), F.col(spec.date)).cast("int")
+    old = state.select(e, (1 - F.col(SLOT)).cast("int").alias("_day"),
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_v_{c}") for c in cols])
+    new = batch.select("*", number.alias("_day"), *[F.col(c).cast("double").alias(f"_v_{c}") for c in cols])
+    rows = new.unionByName(old, allowMissingColumns=True)
+
+    def back(k: int) -> Window:
+        return Window.partitionBy(e).orderBy("_day").rangeBetween(Window.unboundedPreceding, -k)
+
+    emitted = rows.select(
+        *batch.columns, "_day",
+        *[F.coalesce(F.last(f"_v_{c}", ignorenulls=True).over(back(k)), F.lit(0.0)).alias(f"lag{k}_{c}")
+          for k in range(1, depth + 1) for c in cols],
+    ).where(F.col("_day") > 0).drop("_day")
+    slots = None
+    for k in range(1, depth + 1):
+        known = rows.where(F.col("_day") <= len(days) + 1 - k).groupBy(e).agg(
+            *[F.max_by(f"_v_{c}", F.when(F.col(f"_v_{c}").isNotNull(), F.col("_day"))).alias(c) for c in cols])
+        slot = known.select(F.lit(k).alias(SLOT), e, *cols)
+        slots = slot if slots is None else slots.unionByName(slot)
+    return emitted, slots
+
+
 class LagStateStore:
     """Versioned lag state in a folder: `v=<n>/` holds state version n and
     `emitted/batch=<id>/` the rows a committed batch emitted.
@@ -169,17 +201,18 @@ class LagStateStore:
             raise FileNotFoundError(f"no lag state under {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={v[-1]}")
 
-    def _commit(self, batch_id: int, version: int, label: str) -> None:
+    def _commit(self, batch_ids: Sequence[int], version: int, labels: Sequence[str]) -> None:
         self.commits()
-        row = self.spark.createDataFrame([(batch_id, version, label)], "batch_id long, version int, label string")
-        row.write.mode("append").parquet(f"{self.path}/commits")
-        self._log.append((batch_id, version))
+        rows = [(b, version, label) for b, label in zip(batch_ids, labels)]
+        self.spark.createDataFrame(rows, "batch_id long, version int, label string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/commits")
+        self._log.extend((b, version) for b in batch_ids)
 
     def write_seed(self, state: DataFrame) -> DataFrame:
         """Write version 0 (only if the store is empty)."""
         if not self.versions():
             state.write.mode("overwrite").parquet(f"{self.path}/v=0")
-            self._commit(-1, 0, "seed")
+            self._commit([-1], 0, ["seed"])
         return self.latest()
 
     def step(self, batch_id: int, batch: DataFrame, cols: Sequence[str], label: str = "",
@@ -192,10 +225,25 @@ class LagStateStore:
         # leaves an uncommitted version that the retry overwrites.
         emitted.write.mode("overwrite").parquet(f"{self.path}/emitted/batch={batch_id}")
         new_state.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        self._commit(batch_id, version, label)
+        self._commit([batch_id], version, [label])
         return self.spark.read.parquet(f"{self.path}/emitted/batch={batch_id}")
 
 
+    def step_days(self, days: Sequence[dt.date], batch: DataFrame, cols: Sequence[str]) -> None:
+        """Step once per day of `days`, in order, all later than the last committed one."""
+        keys = [day_key(d) for d in days]
+        version = self.versions()[-1] + 1
+        emitted, state = step_days(self.latest(), batch, days, cols)
+        emitted.write.mode("overwrite").parquet(f"{self.path}/emitted/batch={keys[0]}")
+        state.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self._commit(keys, version, [str(d) for d in days])
+
+
+def day_key(day: dt.date) -> int:
+    """The batch id of a day's step; ids ascend with the days."""
+    return int(day.strftime("%Y%m%d"))
+
+
 def lag_history(spark: SparkSession, root: str) -> DataFrame:
     """Panel keys with numGames (0 when idle) and hits (null when idle)."""
     box = table(spark, root, "player_box_scores", ["date", "playerId", "gamePk", "hits"])
@@ -223,7 +271,7 @@ def lag_state_step(spark: SparkSession, root: str, day: dt.date | None = None,
     store = LagStateStore(spark, store_path or work_dir(spark, "lag_state"))
     store.write_seed(seed_state(hist.where(F.col("date") < F.lit(day)), ["numGames", "hits"]))
     batch = hist.where(F.col("date") == F.lit(day)).select("playerId", "numGames", "hits")
-    emitted = store.step(int(day.strftime("%Y%m%d")), batch, ["numGames", "hits"], label=str(day))
+    emitted = store.step(day_key(day), batch, ["numGames", "hits"], label=str(day))
     return emitted.select("playerId", F.col("lag1_hits").alias("lag1"), F.col("lag2_hits").alias("lag2"),
                           F.col("lag3_hits").alias("lag3"))
 

@@ -102,16 +102,6 @@ def read_envelope_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, schema=schema, escape='"', multiLine=True, enforceSchema=False)
 
 
-def read_flat_csv(spark: SparkSession, path: str, schema: str, *, drop_index: bool = False,
-                  renames: dict[str, str] | None = None) -> DataFrame:
-    """A flat table delivered as CSV with a declared schema; optionally drop
-    a leading unnamed index column and rename columns."""
-    df = spark.read.csv(path, header=True, schema=schema, escape='"')
-    if drop_index:
-        df = df.drop(df.columns[0])
-    return df.withColumnsRenamed(renames) if renames else df
-
-
 def prefixed(df: DataFrame, prefix: str, keep: Sequence[str] = ("date", "playerId")) -> DataFrame:
     """Prefix every column name except `keep`, in one projection."""
     return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}{c}") for c in df.columns])

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.medians import grouped_stats
-from panelcast.functions.scalar import clip, digits_to_int, lenient_int, middle_of
+from panelcast.functions.scalar import clip, digits_to_int, lenient_int, middle_of, one_hot
 from panelcast.operators.activity import daily_rollup
 from panelcast.operators.encoding import event_encoding_of, event_maxima
 from panelcast.operators.history import point_in_time_stats, snapshot_of
-from panelcast.operators.lags import seed_state, step_state
+from panelcast.operators.lags import seed_state, step_days, step_state
 from panelcast.operators.scaling import narrow_plan
 from panelcast.sources.feeds import cell_state, lenient
 
@@ -159,8 +159,7 @@ def test_skew_safe_median_is_exact(spark):
     cold = rng.exponential(3.0, 101).round(3)
     rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [("hot", None), ("nan", float("nan"))]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
-    got = {r.g: r.m for r in grouped_stats(df, ["g"], medians={"m": F.col("v")}, accuracy=100,
-                                           single_pass_rows=0).collect()}
+    got = {r.g: r.m for r in grouped_stats(df, ["g"], medians={"m": F.col("v")}, accuracy=100).collect()}
     assert got["hot"] == pytest.approx(float(np.median(hot)), abs=0)
     assert got["cold"] == pytest.approx(float(np.median(cold)), abs=0)
     assert got["nan"] is None
@@ -187,8 +186,8 @@ def test_single_pass_and_bracket_medians_agree(spark):
     rng = np.random.default_rng(11)
     rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 5, 5000), rng.normal(size=5000).round(4))]
     df = spark.createDataFrame(rows, "g int, v double")
-    a = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}).collect())
-    b = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}, single_pass_rows=0).collect())
+    a = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}, bounded=True).collect())
+    b = sorted(grouped_stats(df, ["g"], medians={"m": F.col("v")}).collect())
     assert a == b
 
 
@@ -203,3 +202,31 @@ def test_column_selection_and_constant_fill(spark):
     r = fill_constants(df).first()
     assert (r.battingOrder, r.hits, r.name) == (0, 2.0, None)
     assert fill_constants(df, {"battingOrder": 1000}).first().battingOrder == 1000
+
+
+def test_stepping_days_together_equals_day_by_day(spark):
+    schema = "slot int, playerId bigint, a double, b double"
+    state = spark.createDataFrame([(1, 1, 5.0, None), (2, 1, None, 7.0), (3, 1, 3.0, 1.0), (1, 2, 9.0, 9.0)], schema)
+    days = [D(2021, 8, d) for d in (1, 2, 5, 6)]
+    rng = np.random.default_rng(3)
+    rows = [(d, p, None if rng.random() < 0.4 else float(rng.integers(10)), float(rng.integers(10)))
+            for d in days for p in (1, 2, 3) if rng.random() < 0.7]
+    batch = spark.createDataFrame(rows, "date date, playerId bigint, a double, b double")
+    together, last = step_days(state, batch, days, ["a", "b"])
+    one_by_one, step = [], state
+    for d in days:
+        emitted, step = step_state(step, batch.where(F.col("date") == F.lit(d)), ["a", "b"])
+        step = spark.createDataFrame(step.collect(), schema)
+        one_by_one += [tuple(r[c] for c in together.columns) for r in emitted.collect()]
+
+    def filled(df):
+        return {(r.slot, r.playerId): (r.a or 0.0, r.b or 0.0) for r in df.collect() if r.a or r.b}
+
+    assert sorted(map(tuple, together.collect()), key=str) == sorted(one_by_one, key=str)
+    assert filled(last) == filled(step)
+
+
+def test_one_hot_has_a_flag_for_the_rest(spark):
+    df = spark.createDataFrame([("A",), ("a",), (None,), ("B",)], "c string")
+    assert [tuple(r) for r in df.select(*one_hot("c", ["A", "B"], "x")).collect()] == [
+        (1, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 0)]

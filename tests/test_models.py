@@ -148,8 +148,7 @@ def test_model_store_round_trip(spark, data_dir, tmp_path):
 def test_feature_matrix_columns(spark, data_dir, tmp_path):
     assert len(fe.FEATURES) == 488 and len(set(fe.FEATURES)) == 488
     assert len(fe.BASE_FEATURES) == 146 and len(fe.LAGGED) == 114
-    build = fe.build_training_matrix(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "fb"))
-    m = build.matrix
+    m = fe.fit_features(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "fb")).matrix()
     assert m.columns[-488:] == fe.FEATURES
     assert m.count() == m.select("date", "playerId").distinct().count()
 
