@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.models import baselines, network
-from panelcast.models.boosting import BoostPreset, fit_lad_boost
+from panelcast.models.boosting import BoostPreset, boost_per_target, fit_lad_boost
 from panelcast.models.metrics import ensemble_median_of, holdout_mae_of
 from panelcast.operators import activity, diagnostics, history
 from panelcast.plans import features as fe
@@ -54,6 +54,17 @@ def test_lad_boost_beats_constant_median(spark):
     assert m.holdout_mae[0] < const      # the first round already improves on the start value
 
 
+def test_boosting_learns_from_rare_values(spark):
+    """Made-up rows: a feature that is 0 on 99 of 100 rows decides the label."""
+    spec = PanelSpec(entity="id", date="day", targets=("y",))
+    rows = [(i, D(2021, 1, 1 + i // 100 % 20), float(i % 100 == 0), 40.0 if i % 100 == 0 else 1.0) for i in range(4000)]
+    matrix = spark.createDataFrame(rows, "id long, day date, rare double, y double")
+    preset = BoostPreset(rounds=(3,), rate=0.5, patience=3, depth=2, min_leaf=5)
+    preds, _ = boost_per_target(spark, matrix, ["rare"], preset, cut=D(2021, 1, 16), spec=spec)
+    assert preds.where("id % 100 = 0").agg(F.min("pred1")).first()[0] > 20
+    assert preds.where("id % 100 > 0").agg(F.max("pred1")).first()[0] == 1
+
+
 def test_network_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     n_in, n_out, hidden = 5, 2, 3
