@@ -4,7 +4,7 @@ Every stage is a function of (spark, docs, folder).  Its result is written as Pa
 read again as the next stage's documents, so a lost executor never costs more than the
 stage at hand.  All stages but the last keep the columns of `documents`.
 
-Rows without a doc_id pass the filters that need one, and so end up packed.
+Filters judge and drop single rows, so a missing or repeated doc_id changes nothing.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.functions.joins import bounded_broadcast
 from panelcast.llm.decontamination import passage_hits
@@ -22,39 +23,55 @@ from panelcast.llm.toxicity import toxicity_scores
 from panelcast.session import write_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """Documents whose id isn't among the rejected ones."""
-    ids = write_table(rejected.select("doc_id").where("doc_id is not null").distinct(), name)
-    return docs.join(bounded_broadcast(ids), "doc_id", "left_anti").select(docs.columns)
+# Number of a row within a stage.
+ROW = "document_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that it stays the same."""
+    return write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """Documents whose row isn't among the rejected ones."""
+    found = write_table(rejected.select(ROW), name)
+    return rows.join(bounded_broadcast(found), ROW, "left_anti").drop(ROW)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the quality model rejects."""
-    return _without(docs, quality_scores(docs).where("not keep"), "low-quality")
+    rows = _numbered(docs)
+    return _without(rows, quality_scores(rows, id_col=ROW).where("not keep"), "low-quality")
 
 
 def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the toxicity model rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return _without(docs, toxicity_scores(docs, labels).where("predicted = 1"), "toxic")
+    rows = _numbered(docs)
+    return _without(rows, toxicity_scores(rows, labels, row_col=ROW).where("predicted = 1"), "toxic")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and of rows that repeat an id."""
-    found = write_table(near_duplicates(docs), "near-duplicates")
-    left = _without(docs, found.where("not kept"), "repeated-texts")
-    again = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    again = write_table(again, "repeated-ids")
-    if again.isEmpty():
-        return left
-    once = left.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return left.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    Texts without a word are alike only where they share an id."""
+    rows = _numbered(docs)
+    found = near_duplicates(rows, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    blank = F.col("n_shingles") == 0
+    group = F.struct(
+        F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("texts"), F.when(blank, F.col("doc_id")).alias("blank")
+    )
+    found = write_table(found.select(ROW, "doc_id", group.alias("group")), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = found.groupBy("group").agg(first.alias(ROW))
+    return _without(rows, found.join(kept, ROW, "left_anti"), "repeated-texts")
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, passage_hits(docs, benchmark).where("size(hits) > 0"), "contaminated")
+    rows = _numbered(docs)
+    return _without(rows, passage_hits(rows, benchmark, id_col=ROW).where("size(hits) > 0"), "contaminated")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

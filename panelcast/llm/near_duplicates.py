@@ -50,6 +50,12 @@ def _permutations() -> tuple[np.ndarray, np.ndarray]:
     return draw[0] | np.uint32(1), draw[1]
 
 
+def _prints(found: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two sums that tell a shingle set from others."""
+    spread = (found ^ (found >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return found.sum(dtype=np.uint64), spread.sum(dtype=np.uint64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     factor, shift = _permutations()
     weights = np.random.default_rng(12).integers(1, 2**63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
@@ -68,8 +74,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
                     np.minimum(low, (short[at : at + 4096] * factor + shift).min(axis=1), out=low)
                 minima[i] = low
                 odd[i] = np.bincount((found & np.uint64(odd.shape[1] - 1)).astype(np.int64), minlength=odd.shape[1]) & 1
-                prints[0, i] = found.sum(dtype=np.uint64)
-                prints[1, i] = ((found ^ (found >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64)
+                prints[:, i] = _prints(found)
         grouped = minima[:, : BANDS * BAND_ROWS].reshape(rows, BANDS, BAND_ROWS).astype(np.uint64)
         keys = (grouped * weights).sum(axis=2, dtype=np.uint64)
         keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93) + np.arange(BANDS, dtype=np.uint64)
@@ -93,10 +98,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
 
 def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [x.view(np.int64) for x in shingle_sets(batch.column(1), shingle_words)]
+        found = list(shingle_sets(batch.column(1), shingle_words))
+        prints = np.array([_prints(x) for x in found], np.uint64).reshape(-1, 2).view(np.int64)
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [np.zeros(0, np.int64)])))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["id", "shingles"])
+        every = np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(every))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(prints[:, 0]), pa.array(prints[:, 1]), lists], names=["set_a", "set_b", "shingles"]
+        )
 
 
 def estimated_similarity(left: str, right: str) -> Column:
@@ -128,18 +137,21 @@ def near_duplicates(
     """One row per document: (id_col, n_shingles, component_id, kept).
 
     `component_id` is the smallest id reachable over links of at least
-    `similarity` (whole per cent), `kept` marks that document.  Ids are longs.
+    `similarity` (whole per cent), `kept` marks rows with that id.  Ids are longs.
     A text with fewer words than a shingle counts as one shingle; null, empty or
     blank texts have none and stay alone.  A row with a null id stays alone too
-    and is kept.  Rows that repeat an id are returned as often as they occur.
+    and is kept.  Rows that repeat an id are returned as often as they occur, each
+    with the links of its own text.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketch = write_table(rows.mapInArrow(partial(_sketch, shingle_words=shingle_words), _SKETCH), "near-sketch")
     full = sketch.where("n_shingles > 0 and id is not null")
     firsts = full.groupBy("set_a", "set_b").agg(
-        F.min_by(F.struct("n_shingles", "bands", *PLANES, *PARITY), "id").alias("s"), F.min("id").alias("id")
+        F.min_by(F.struct("n_shingles", "bands", *PLANES, *PARITY), "id").alias("s"), F.min("id").alias("doc")
     )
-    firsts = write_table(firsts.select("set_a", "set_b", "id", "s.*"), "near-firsts")
+    # From here on `id` numbers the distinct sets, as texts that differ may share a document id.
+    numbered = firsts.select("set_a", "set_b", "doc", F.monotonically_increasing_id().alias("id"), "s.*")
+    firsts = write_table(numbered, "near-firsts")
 
     margin = similarity - 4 * float(np.sqrt(similarity * (1 - similarity) / HASHES)) / (1 - CHANCE)
     banded = firsts.select("id", F.explode("bands").alias("band"))
@@ -168,9 +180,11 @@ def near_duplicates(
 
     def shingles_of(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-        return rows.join(ids, "id", "left_semi").mapInArrow(
-            partial(_sets, shingle_words=shingle_words), "id long, shingles array<long>"
-        ).dropDuplicates(["id"])
+        wanted = firsts.join(ids, "id", "left_semi").select("id", "doc", "set_a", "set_b")
+        found = rows.join(wanted.select(F.col("doc").alias("id")), "id", "left_semi").mapInArrow(
+            partial(_sets, shingle_words=shingle_words), "set_a long, set_b long, shingles array<long>"
+        )
+        return found.dropDuplicates(["set_a", "set_b"]).join(wanted, ["set_a", "set_b"]).select("id", "shingles")
 
     links = write_table(_verified(near, shingles_of(near), similarity), "near-links")
     found = connected_components(links)
@@ -201,7 +215,9 @@ def near_duplicates(
     more = _verified(rest, shingles_of(rest), similarity)
     joined = connected_components(links.unionByName(more)).withColumnRenamed("node", "id")
 
-    classes = firsts.join(joined, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    lowest = joined.join(firsts.select("id", "doc"), "id").groupBy("component").agg(F.min("doc").alias("lowest"))
+    named = joined.join(lowest, "component").select("id", "lowest")
+    classes = firsts.join(named, "id", "left").select("set_a", "set_b", F.coalesce("lowest", "doc").alias("component"))
     alone = F.col("n_shingles").eqNullSafe(0) | F.col("id").isNull()
     return sketch.join(classes, ["set_a", "set_b"], "left").select(
         F.col("id").alias(id_col),

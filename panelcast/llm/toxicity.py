@@ -162,23 +162,29 @@ def toxicity_scores(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document: (id_col, held_out, score, predicted).
 
     Fits on at most `fit_texts` labelled texts that aren't held out, then scores every
-    whole text.  Null and empty texts get the score of a text without any sign."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    whole text.  Null and empty texts get the score of a text without any sign.  Where
+    ids are missing or repeat, `row_col` names a column that tells rows apart; it is
+    returned too."""
+    own = [F.col(row_col).alias("row")] if row_col else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *own)
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).where("y is not null and id is not null")
     known = known.where(~held_out(F.col("id"))).orderBy(F.xxhash64("id"), "id").limit(fit_texts)
     sample = rows.join(F.broadcast(known), "id").select("text", "y").where("text is not null")
     keys, weights, bias = fitted(sample, fit)
-    kind = dict(rows.dtypes)["id"]
-    scored = rows.mapInArrow(partial(_score, keys=keys, weights=weights, bias=bias), f"id {kind}, score double")
+    named = rows.select(F.struct("id", *(["row"] if row_col else [])).alias("id"), "text")
+    kind = dict(named.dtypes)["id"]
+    scored = named.mapInArrow(partial(_score, keys=keys, weights=weights, bias=bias), f"id {kind}, score double")
     return scored.select(
-        F.col("id").alias(id_col),
-        held_out(F.col("id")).alias("held_out"),
+        F.col("id.id").alias(id_col),
+        held_out(F.col("id.id")).alias("held_out"),
         "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"),
+        *([F.col("id.row").alias(row_col)] if row_col else []),
     )
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcast.llm import (
     chat_format,
     decontamination,
@@ -88,6 +89,36 @@ def test_null_ids_stay_alone(spark):
     assert sorted(got, key=str) == [(4, 4, True), (4, 4, True), (None, None, True)]
 
 
+def test_texts_that_share_an_id_have_their_own_links(spark):
+    a, b, c = (prose(i, 80) for i in (50, 51, 52))
+    texts = [(1, a), (2, b), (3, c), (7, f"{a} one"), (7, f"{b} two"), (7, f"{c} three")]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in got) == [
+        (1, 1, True), (2, 2, True), (3, 3, True), (7, 1, False), (7, 2, False), (7, 3, False)
+    ]
+
+
+def test_filters_judge_rows_and_not_ids(spark, tmp_path):
+    passage = prose(70, 30, "green paper cloud moves slowly")
+    clean = [prose(i, 80) for i in range(60, 66)]
+    rows = [(None, clean[0]), (None, f"{clean[1]} {passage}"), (5, clean[2]), (5, f"{clean[3]} {passage}"), (5, clean[4])]
+    docs = spark.createDataFrame([*rows, (None, clean[2]), (6, clean[5]), (6, clean[5])], "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.unseen_documents(spark, docs, str(tmp_path))
+    left = corpus_pipeline.distinct_documents(spark, left, str(tmp_path))
+    want = [(None, clean[0]), (5, clean[2]), (5, clean[4]), (6, clean[5])]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
+
+
+def test_toxic_texts_without_an_id_are_dropped(spark, tmp_path):
+    texts = [prose(i, 40) + (" you grubnoggin" if i % 4 == 0 else "") for i in range(400)]
+    rows = [*enumerate(texts), (None, f"{prose(500, 40)} grubnoggin"), (None, prose(501, 40)), (1, f"{prose(502, 40)} grubnoggin")]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    left = corpus_pipeline.civil_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {r.text for r in left.collect()} == {t for _, t in rows if "grubnoggin" not in t}
+
+
 def test_passages_match_every_window(spark):
     items = [prose(900 + i, n) for i, n in enumerate((40, 25, 10, 9, 3))] + ["CafÉ number 7", None, "...", "the"]
     texts = list(ODD)
