@@ -6,7 +6,9 @@ A notice that stands in a document unchanged has windows equal to the template's
 at least one band agrees with certainty.  Where a notice was edited, windows that
 share two thirds of their shingles still agree in one band with probability 0.96, and
 a notice has many windows.  Retrieved templates are then checked exactly: of a
-template's shingles, at least 0.8 must stand within a stretch as long as the template.
+template's shingles, at least 0.8 must stand within a stretch as long as the template,
+and with them all words that tell the license and its version from others.  Where
+notices of two licenses overlap, the one with more shingles in the text counts.
 
 Everything runs as column expressions, joins and aggregates.
 """
@@ -28,36 +30,113 @@ CONTAINMENT = 0.8
 # Reorderings of the hashes, one per band.
 ORDERS = [0x1B873593CC9E2D51, -0x3C6EF372FE94F82B, 0x510E527FADE682D1]
 
-# (license, wording of a notice)
+# (license, full name, words that tell it from others)
+_NAMES = [
+    ("MIT", "MIT License", ["MIT License"]),
+    ("ISC", "ISC License", ["ISC License"]),
+    ("BSD", "BSD License", ["BSD License"]),
+    ("BSD-2-Clause", "BSD 2-Clause License", ["BSD 2-Clause"]),
+    ("BSD-3-Clause", "BSD 3-Clause License", ["BSD 3-Clause"]),
+    ("Apache-2.0", "Apache License, Version 2.0", ["Apache License", "Version 2.0"]),
+    ("Artistic-2.0", "Artistic License 2.0", ["Artistic License 2.0"]),
+    ("BSL-1.0", "Boost Software License, Version 1.0", ["Boost Software", "Version 1.0"]),
+    ("CDDL-1.0", "Common Development and Distribution License, Version 1.0", ["Common Development", "Version 1.0"]),
+    ("CC0-1.0", "CC0 1.0 Universal", ["CC0 1.0"]),
+]
+_NAMES += [
+    (f"{short}{version and '-'}{version}", f"{name}{form}", [telling, f"License{form}"])
+    for short, name, telling, versions in [
+        ("GPL", "GNU General Public License", "GNU General", ["2.0", "3.0"]),
+        ("LGPL", "GNU Lesser General Public License", "GNU Lesser General", ["2.1", "3.0"]),
+        ("LGPL", "GNU Library General Public License", "GNU Library General", ["2.0"]),
+        ("AGPL", "GNU Affero General Public License", "GNU Affero General", ["3.0"]),
+        ("MPL", "Mozilla Public License", "Mozilla Public", ["1.1", "2.0"]),
+        ("EPL", "Eclipse Public License", "Eclipse Public", ["1.0", "2.0"]),
+    ]
+    for version in ["", *versions]
+    for form in ([f" version {version.removesuffix('.0')}", f" v{version.removesuffix('.0')}"] if version else [""])
+]
+_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_COMMONS = [
+    (f"CC-{terms}-{version}", f"{before} {name} {version}", [f"{name} {version}"])
+    for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+    for version in ("2.0", "2.5", "3.0", "4.0")
+    for before, name in (
+        ("Licensed under", f"CC {terms}"),
+        ("Licensed under a", f"Creative Commons {'-'.join(_TERMS[t] for t in terms.split('-'))}"),
+    )
+]
+_FREE = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+_PUBLISHED = "General Public License as published by the Free Software Foundation"
+_GNU = [
+    (f"{short}{version and '-'}{version}", f"{_FREE} {kind}{_PUBLISHED}{either}{said}", [f"GNU {kind}General", *([said] if said else [])])
+    for short, kind, versions in [
+        ("GPL", "", ["", "2.0", "3.0"]),
+        ("LGPL", "Lesser ", ["", "2.1", "3.0"]),
+        ("LGPL", "Library ", ["", "2.0"]),
+        ("AGPL", "Affero ", ["", "3.0"]),
+    ]
+    for version in versions
+    for either in (["; ", ", either "] if version else [""])
+    for said in [version and f"version {version.removesuffix('.0')} of the License"]
+]
+
+# (license, wording of a notice of five words or more, phrases that must stand in it unchanged)
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    *((short, f"{verb} under the {name}", telling) for short, name, telling in _NAMES for verb in ("Licensed", "Released")),
+    *((short, f"{verb} under {name}", telling) for short, name, telling in _NAMES[9:10] for verb in ("Licensed", "Released")),
+    *_COMMONS,
+    *_GNU,
     (
         "Apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+        [],
     ),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
+        [],
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        [],
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted. THE SOFTWARE IS PROVIDED",
+        ["granted. THE SOFTWARE"],
     ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        [],
+    ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission",
+        [],
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ["v. 2.0"]),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        [],
     ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain", ["unencumbered software"]),
+    ("Unlicense", "This software is released under the Unlicense", ["the Unlicense"]),
     (
-        "GPL",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions",
+        [],
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
 ]
 
 
@@ -75,7 +154,7 @@ def bands(shingles: Column) -> Column:
 
 def license_notices(
     docs: DataFrame,
-    notices: list[tuple[str, str]] = NOTICES,
+    notices: list[tuple[str, str, list[str]]] = NOTICES,
     containment: float = CONTAINMENT,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -86,11 +165,15 @@ def license_notices(
     stretch begins (from 0).  Null texts and texts of one word hold no notice.  Ids must
     be distinct; documents without one are passed over."""
     spark = docs.sparkSession
-    templates = spark.createDataFrame(list(enumerate(notices)), "notice int, n struct<license:string,wording:string>")
+    templates = spark.createDataFrame(
+        list(enumerate(notices)), "notice int, n struct<license:string,wording:string,telling:array<string>>"
+    )
+    in_order = gram_hashes(letter_words(F.col("n.wording")), SHINGLE_WORDS)
+    telling = F.flatten(F.transform("n.telling", lambda t: gram_hashes(letter_words(t), SHINGLE_WORDS)))
     templates = templates.select(
-        "notice", "n.license", F.array_distinct(gram_hashes(letter_words(F.col("n.wording")), SHINGLE_WORDS)).alias("wanted"),
-        gram_hashes(letter_words(F.col("n.wording")), SHINGLE_WORDS).alias("in_order"),
+        "notice", "n.license", F.array_distinct(in_order).alias("wanted"), in_order.alias("in_order"), telling.alias("telling")
     )
+    templates = write_table(templates.coalesce(1), "license-templates")
     keys = bounded_broadcast(templates.select("notice", F.explode(bands(F.col("in_order"))).alias("band")))
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -106,25 +189,68 @@ def license_notices(
         .where("id is not null")
     )
     retrieved = write_table(retrieved, "license-candidates")
+    # Only notices whose telling words all stand in the text are laid beside it.
+    told_by = [r.telling for r in templates.orderBy("notice").select("telling").collect()]
+    any_telling = F.lit(sorted({t for x in told_by for t in x})).cast("array<long>")
+    needed = F.array(*[F.array(*map(F.lit, x)).cast("array<long>") for x in told_by])
+
+    def possible(told: Column) -> Column:
+        return F.filter("notices", lambda n: F.size(F.array_except(F.get(needed, n), told)) == 0)
+
     beside = (
         texts.join(bounded_broadcast(retrieved.select("id")), "id", "left_semi")
         .join(retrieved, "id")
-        .select("id", shingles("text").alias("has"), F.explode("notices").alias("notice"))
+        .select("id", "notices", shingles("text").alias("has"))
+        .select("id", "has", F.explode(let(F.array_intersect("has", any_telling), possible)).alias("notice"))
         .join(bounded_broadcast(templates), "notice")
     )
     starts = F.filter(
         F.transform("has", lambda s, i: F.when(F.array_contains("wanted", s), i)), lambda i: i.isNotNull()
     )
+
+    def stretch(i: Column) -> Column:
+        return F.slice("has", i + 1, F.size("in_order"))
+
+    share = F.col("m.shared") / F.col("m.size")
     stretches = F.transform(
         starts,
         lambda i: F.struct(
-            (F.size(F.array_intersect(F.slice("has", i + 1, F.size("in_order")), "wanted")) / F.size("wanted")).alias("share"),
-            (-i).alias("back"),
+            i.alias("first"),
+            (i + F.size("in_order")).alias("after"),
+            F.size(F.array_intersect(stretch(i), "wanted")).alias("shared"),
         ),
     )
-    best = beside.select("id", "license", F.array_max(stretches).alias("best")).where(F.col("best.share") >= containment)
-    return best.groupBy(F.col("id").alias(id_col), "license").agg(
-        F.max("best.share").alias("containment"), (-F.max_by("best.back", "best")).alias("first_word")
+    fitting = F.filter(
+        F.filter(stretches, lambda m: m["shared"] / F.size("wanted") >= containment),
+        lambda m: F.size(F.array_except("telling", stretch(m["first"]))) == 0,
+    )
+    # Of neighbouring stretches that hold the same notice, the fullest is enough.
+    fullest = let(
+        fitting,
+        lambda all_: F.filter(
+            all_,
+            lambda m, k: ((k == 0) | (F.get(all_, k - 1)["first"] < m["first"] - 1) | (F.get(all_, k - 1)["shared"] < m["shared"]))
+            & F.coalesce((F.get(all_, k + 1)["first"] > m["first"] + 1) | (F.get(all_, k + 1)["shared"] <= m["shared"]), F.lit(True)),
+        ),
+    )
+    matches = F.transform(
+        fullest,
+        lambda m: F.struct(
+            F.col("license").alias("license"), m["first"].alias("first"), m["after"].alias("after"),
+            m["shared"].alias("shared"), F.size("wanted").alias("size"),
+        ),
+    )
+    found = beside.select("id", F.explode(matches).alias("m")).groupBy("id").agg(F.collect_list("m").alias("every"))
+
+    def beaten(m: Column) -> Column:
+        return F.exists(
+            "every",
+            lambda o: (o["license"] != m["license"]) & (o["first"] < m["after"]) & (m["first"] < o["after"]) & (o["shared"] > m["shared"]),
+        )
+
+    best = found.select("id", F.explode(F.filter("every", lambda m: ~beaten(m))).alias("m"))
+    return best.groupBy(F.col("id").alias(id_col), F.col("m.license").alias("license")).agg(
+        F.max(share).alias("containment"), (-F.max(F.struct(share.alias("share"), (-F.col("m.first")).alias("back")))["back"]).alias("first_word")
     )
 
 

@@ -231,6 +231,34 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(10, "MIT"), (11, "GPL-3.0")]
 
 
+def test_licenses_and_versions_are_told_apart(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    by = "General Public License as published by the Free Software Foundation"
+    cases = {
+        "Licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "Licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "Licensed under the GNU General Public License.": ["GPL"],
+        "Released under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        f"{free} {by}, either version 3 of the License, or (at your option) any later version.": ["GPL-3.0"],
+        f"{free} {by}; either version 2 of the License, or (at your option) any later version.": ["GPL-2.0"],
+        f"{free} Affero {by}, either version 3 of the License": ["AGPL-3.0"],
+        f"{free} Lesser {by}, either version 3 of the License": ["LGPL-3.0"],
+        f"{free} {by}.": ["GPL"],
+        "Released under the ISC License": ["ISC"],
+        "Released under CC0 1.0": ["CC0-1.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        f"Licensed under the GNU General Public License, version 2. {prose(4, 40)} {free} {by}.": ["GPL", "GPL-2.0"],
+    }
+    texts = [f"{prose(i, 60)} {t} {prose(i + 99, 60)}" for i, t in enumerate(cases)]
+    got = [[] for _ in texts]
+    for r in licenses.license_notices(table(spark, texts)).collect():
+        got[r.doc_id].append(r.license)
+    assert dict(zip(cases, map(sorted, got))) == cases
+
+
 def test_toxicity_separates_held_out_rows(spark):
     insults = ["dreadfuloaf", "grubnoggin", "sourwit"]
     texts = [prose(i, 40) + (f" you {insults[i % 3]}, {insults[(i + 1) % 3]}" if i % 4 == 0 else "") for i in range(600)]
