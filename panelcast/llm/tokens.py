@@ -38,17 +38,20 @@ class WordEncoder:
 
     The file must split text before a space that follows a word, and before a
     full stop or comma that follows a letter, as byte-level vocabularies do.
-    Strings of special tokens inside a text count as ordinary text."""
+    Its added tokens must match as they stand; inside a text they get their own ids."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self._letters = {ord(c): self._pieces_of(c)[0] for c in _LETTERS}
         self._space = self._pieces_of(" a")[0][:-1]
+        self._added = {token.content: i for i, token in self._tokenizer.get_added_tokens_decoder().items()}
+        # Where several match at one place, the longest counts.
+        names = "|".join(re.escape(name) for name in sorted(self._added, key=len, reverse=True))
+        self._cut = re.compile(f"({names})").split if names else lambda text: [text]
         self._forget()
 
     def _forget(self) -> None:
@@ -75,6 +78,8 @@ class WordEncoder:
     def _word_ids(self, word: str) -> list[int]:
         """Ids of one word: plain Latin words by their letters' known forms,
         all others through the library's normalizer and splitter."""
+        if word in self._added:
+            return [self._added[word]]
         if plain := _PLAIN(word):
             space, letters, mark = plain.groups()
             ids = self._piece_ids((self._space if space else "") + letters.translate(self._letters))
@@ -100,12 +105,12 @@ class WordEncoder:
         if len(self._slots) > REMEMBERED_WORDS:
             self._forget()
         lookup = self._slots.__getitem__
-        parts = [text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
+        parts = [self._words(text) for text in texts]
         slots = [np.fromiter(map(lookup, p), np.int64, len(p)) for p in parts]
         self._learn()
         for i, p in enumerate(parts):
             if len(p) > 1 and self._open[slots[i][:-1]].any():
-                slots[i] = np.fromiter(map(lookup, _rejoined(p)), np.int64)
+                slots[i] = np.fromiter(map(lookup, self._rejoined(p)), np.int64)
         self._learn()
         words = np.fromiter(map(len, slots), np.int64, len(slots))
         every = np.concatenate(slots) if slots else np.zeros(0, np.int64)
@@ -116,12 +121,18 @@ class WordEncoder:
         before = np.concatenate(([0], ends))[np.cumsum(words)] if len(words) else np.zeros(0, np.int64)
         return np.insert(flat, before, end_id), np.diff(before, prepend=0) + 1
 
+    def _words(self, text: str) -> list[str]:
+        """The text cut before each space and around added tokens."""
+        out: list[str] = []
+        for i, part in enumerate(self._cut(text)):
+            out += [part] if i % 2 or "\0" in part else part.replace(" ", "\0 ").split("\0")
+        return out
 
-def _rejoined(parts: list[str]) -> list[str]:
-    out = [parts[0]]
-    for p in parts[1:]:
-        if out[-1][-1:].isspace():
-            out[-1] += p
-        else:
-            out.append(p)
-    return out
+    def _rejoined(self, parts: list[str]) -> list[str]:
+        out = [parts[0]]
+        for p in parts[1:]:
+            if out[-1][-1:].isspace() and p not in self._added:
+                out[-1] += p
+            else:
+                out.append(p)
+        return out

@@ -22,6 +22,7 @@ from panelcast.llm import (
     packing,
     quality,
     token_files,
+    tokens,
     toxicity,
     vector_search,
 )
@@ -45,7 +46,6 @@ def ids_of(path, text, end):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
     return [*t.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -146,6 +146,15 @@ def test_passages_match_every_window(spark):
         assert (got[d].n_words, got[d].hits, got[d].items) == (len(w), sorted(hits), sorted(met)), d
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_get_their_own_ids(name):
+    path, end = os.path.join(os.environ["TOKENIZER_DIR"], name), "<|endoftext|>"
+    texts = [f"a {end} b", end, f"{end}{end} a", f"a  {end}  b \n", f" \n{end}\n a", f"a\0 b {end} \0", f"<|startoftext|>a.{end[:-1]}", "a  b"]
+    flat, counts = tokens.WordEncoder(path).encode(texts, 7)
+    assert [x.tolist() for x in np.split(flat, np.cumsum(counts)[:-1])] == [ids_of(path, t, 7) for t in texts]
+    assert len(ids_of(path, texts[0], 7)) < 6
+
+
 def test_packs_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ODD + [prose(i, 5 + 37 * i) for i in range(40)]
