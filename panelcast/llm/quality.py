@@ -30,13 +30,18 @@ KEEP_FROM = 0.5
 # What makes a heuristic object.
 HEURISTICS = {
     "symbols": "at least 0.03 of the characters are # $ % & * | ~ ^ = < > { } [ ] or a backslash",
-    "capitals": "at least 0.4 of the ASCII letters are capitals",
+    "capitals": "at least 0.4 of the letters are ASCII capitals",
     "shouting": "at least 0.03 of the characters are ! or ?",
     "loose_marks": "symbols that stand alone or double come to at least 0.2 for each word",
     "repeats": "at least 0.2 of the words equal the word before",
-    "word_length": "words have less than 2 or more than 14 bytes on average",
+    "word_length": "words have less than 2 or more than 14 characters on average",
     "stops": "a text of 50 words or more has less than one full stop in 200 words",
 }
+# Scripts without spaces between words, by code point: two of their characters count as a
+# word of six letters.  Thai and Lao, the first range, have no full stops either.
+UNSPACED = ((0x0E00, 0x0EFF), (0x0F00, 0x109F), (0x1780, 0x17FF), (0x3000, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFF9F))
+# Full stops of Armenian, Urdu, Hindi, Tibetan, Burmese, Ethiopic, Khmer, Chinese and Japanese.
+STOPS = [ord(c) for c in "\u0589\u06d4\u0964\u0f0d\u104b\u1362\u17d4\u3002\uff0e\uff61"]
 MOST_FALSE_ALARMS = 0.002
 LIMITS = (0.03, 0.4, 0.03, 0.2, 0.2)
 
@@ -63,30 +68,50 @@ def repeats(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(same)))[first]) / np.maximum(np.diff(first), 1)
 
 
+def _other_scripts(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces, those of Thai and Lao, and full stops
+    other than the ASCII one begin."""
+    two, three = np.flatnonzero((raw >= 0xD6) & (raw < 0xE0)), np.flatnonzero((raw >= 0xE0) & (raw < 0xF0))
+    code = (raw[three].astype(np.int64) & 15) << 12 | (raw[three + 1].astype(np.int64) & 63) << 6 | raw[three + 2] & 63
+    inside = [(code >= low) & (code <= high) for low, high in UNSPACED]
+    short = (raw[two].astype(np.int64) & 31) << 6 | raw[two + 1] & 63
+    stops = np.concatenate((two[np.isin(short, STOPS)], three[np.isin(code, STOPS)]))
+    return three[np.any(inside, axis=0)], three[inside[0]], np.sort(stops)
+
+
 def objections(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """(text, heuristic): whether it objects.  Nothing objects to a text without a word."""
 
     def per_text(mask: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate(([0], np.cumsum(mask)))[offsets]).astype(float)
 
+    def at(places: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(places, offsets)).astype(float)
+
     kind, size = _CLASS[raw], np.maximum(np.diff(offsets), 1)
     blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    next_to = np.append(blank[1:], True) | np.append((raw[1:] == raw[:-1]), False)
-    ends = ~blank & np.append(blank[1:], True)
+    last = np.append(blank[1:], True)
+    last[offsets[1:] - 1] = True
+    next_to = last | np.append((raw[1:] == raw[:-1]), False)
+    ends = ~blank & last
     word_count = per_text(ends)
-    words = np.maximum(word_count, 1)
+    unspaced, stopless, other_stops = map(at, _other_scripts(raw))
+    words = np.maximum(word_count, 1) + unspaced / 2
     capitals = per_text(kind == 1)
     small = per_text((raw >= 97) & (raw <= 122))
+    other = per_text(raw >= 0xC0)
     shares = [
         per_text(_SYMBOL[raw]) / size,
-        capitals / np.maximum(capitals + small, 1),
+        capitals / np.maximum(capitals + small + other, 1),
         per_text(_SHOUT[raw]) / size,
         per_text((_SYMBOL | _SHOUT)[raw] & next_to) / words,
         repeats(raw, offsets),
     ]
-    length, stops = per_text(~blank) / words, per_text(raw == 46) / words
+    length = (per_text(~blank & (raw & 0xC0 != 0x80)) + 2 * unspaced) / words
+    stopped = words - stopless / 2
+    stops = (per_text(raw == 46) + other_stops) / stopped
     found = [x >= limit for x, limit in zip(shares, LIMITS)]
-    found += [(length < 2) | (length > 14), (stops < 0.005) & (words >= 50)]
+    found += [(length < 2) | (length > 14), (stops < 0.005) & (stopped >= 50)]
     return (np.stack(found) & (word_count > 0)).T
 
 

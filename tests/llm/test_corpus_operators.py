@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -281,8 +282,6 @@ def test_toxicity_separates_held_out_rows(spark):
 def test_swapping_groups_keeps_the_score(spark):
     texts = [prose(i, 30) + (" women are grubnoggin." if i % 4 == 0 else " men are kind.") for i in range(400)]
     keys, weights, bias = toxicity.fit(texts, [int(i % 4 == 0) for i in range(400)])
-    import pyarrow as pa
-
     text, key = toxicity.Features(keys).found(pa.array(["women walk", "men walk", "grubnoggin"], pa.large_string()))
     score = np.bincount(text, weights=weights[key], minlength=3)
     assert abs(score[0] - score[1]) < 0.3 < 1 < score[2]
@@ -304,6 +303,22 @@ def test_quality_keeps_prose(spark):
     assert all(got[i] for i in range(300)) and not any(got[i] for i in range(300, 342))
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "今天早上我们沿着河边散步，看见许多孩子在树下唱歌。老房子的窗户开着，AI和GDP是2019年的话题。",
+        "今日は川のそばを歩いて、木の下で歌う子どもたちを見ました。古い家の窓は開いていました。",
+        "เช้านี้เราเดินเล่นริมแม่น้ำและเห็นเด็กหลายคนร้องเพลงใต้ต้นไม้ หน้าต่างของบ้านเก่าเปิดอยู่ ",
+        "आज सुबह हम नदी के किनारे टहल रहे थे और बच्चों को पेड़ के नीचे गाते हुए देखा। ",
+        "Государственные учреждения публикуют статистические отчёты. ",
+    ],
+)
+def test_good_texts_of_other_scripts_draw_no_objection(text):
+    texts = pa.array([text, "".join(f"{text}{i}\n" for i in range(12)), "word " * 60], pa.large_string())
+    got = np.concatenate([quality.objections(raw, offsets) for _, raw, offsets in quality.chunks(texts)])
+    assert not got[:2].any() and got[2].any()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels, bench = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "item_id long, text string")
