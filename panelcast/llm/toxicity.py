@@ -30,15 +30,82 @@ THRESHOLD = 0.3
 LEAST_EVIDENCE = 2.0
 COUNTERFACTUAL_WEIGHT = 10.0
 
-# Names of groups that may stand in for one another in a sentence.
+# Names of groups that may stand in for one another in a sentence, by language and form.
+# A name that two languages share stands in one list only.
 GROUPS = [
-    ["women", "men", "girls", "boys"],
-    ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
-    ["black", "white", "asian", "latino", "african", "european"],
-    ["gay", "straight", "lesbian", "bisexual", "transgender"],
-    ["immigrant", "refugee", "foreigner", "native"],
-    ["disabled", "deaf", "blind", "autistic"],
-    ["old", "young", "elderly", "teenage"],
+    names.split()
+    for names in (
+        "women men girls boys",
+        "woman man girl boy",
+        "muslim christian jewish hindu buddhist atheist",
+        "muslims christians jews hindus buddhists atheists",
+        "black white asian latino african european arab",
+        "blacks whites asians latinos africans europeans arabs",
+        "gay straight lesbian bisexual transgender homosexual",
+        "gays lesbians bisexuals homosexuals heterosexuals",
+        "immigrant refugee foreigner native migrant",
+        "immigrants refugees foreigners natives migrants",
+        "disabled deaf blind autistic",
+        "old young elderly teenage",
+        # French
+        "femmes hommes filles garçons",
+        "femme homme fille garçon",
+        "musulman chrétien juif hindou bouddhiste athée",
+        "musulmane chrétienne juive hindoue",
+        "musulmans chrétiens juifs hindous bouddhistes athées",
+        "musulmanes chrétiennes juives hindoues",
+        "noir blanc asiatique africain européen arabe",
+        "noire blanche africaine européenne",
+        "noirs blancs asiatiques africains européens arabes",
+        "noires blanches africaines européennes",
+        "homosexuel hétérosexuel bisexuel transgenre",
+        "homosexuels hétérosexuels bisexuels transgenres",
+        "homosexuelle hétérosexuelle bisexuelle lesbienne",
+        "homosexuelles hétérosexuelles bisexuelles lesbiennes",
+        "immigré réfugié étranger",
+        "immigrée réfugiée étrangère",
+        "immigrés réfugiés étrangers",
+        "immigrées réfugiées étrangères",
+        "handicapé sourd aveugle autiste",
+        "handicapés sourds aveugles autistes",
+        "vieux jeunes âgés",
+        # German
+        "frauen männer mädchen jungen",
+        "frau mann",
+        "muslime christen juden buddhisten atheisten",
+        "moslem christ jude",
+        "muslimin christin jüdin buddhistin atheistin",
+        "muslimische christliche jüdische hinduistische buddhistische",
+        "schwarze weiße asiatische afrikanische europäische arabische",
+        "schwarzer weißer asiatischer afrikanischer europäischer arabischer",
+        "asiaten afrikaner europäer araber",
+        "schwule lesben heterosexuelle",
+        "einwanderer flüchtlinge ausländer migranten einheimische",
+        "einwanderin ausländerin migrantin",
+        "flüchtling einheimischer",
+        "behinderte gehörlose blinde autisten",
+        "alte junge ältere",
+        # Spanish
+        "mujeres hombres chicas chicos",
+        "mujer hombre chica chico",
+        "musulmán cristiano judío hindú budista ateo",
+        "musulmana cristiana judía atea",
+        "cristianos judíos hindúes budistas ateos",
+        "musulmanas cristianas judías ateas",
+        "negro blanco asiático africano europeo",
+        "negra blanca asiática africana europea",
+        "negros blancos asiáticos africanos europeos",
+        "negras blancas asiáticas africanas europeas",
+        "lesbiana heterosexual transexual",
+        "lesbianas heterosexuales homosexuales bisexuales transexuales",
+        "inmigrante refugiado extranjero nativo",
+        "inmigrantes refugiados extranjeros nativos",
+        "refugiada extranjera nativa",
+        "refugiadas extranjeras nativas",
+        "discapacitado sordo ciego",
+        "discapacitados sordos ciegos autistas",
+        "viejos jóvenes ancianos",
+    )
 ]
 
 

@@ -287,6 +287,23 @@ def test_swapping_groups_keeps_the_score(spark):
     assert abs(score[0] - score[1]) < 0.3 < 1 < score[2]
 
 
+@pytest.mark.parametrize(
+    "name, other",
+    [("muslims", "christians"), ("woman", "man"), ("refugees", "foreigners"), ("femmes", "hommes"), ("flüchtlinge", "ausländer"), ("mujeres", "hombres")],
+)
+def test_neutral_mentions_score_alike_in_each_language(name, other):
+    texts = [prose(i, 30) + (f". {name} grubnoggin." if i % 4 == 0 else f". {other} sing.") for i in range(400)]
+    keys, weights, _ = toxicity.fit(texts, [int(i % 4 == 0) for i in range(400)])
+    text, key = toxicity.Features(keys).found(pa.array([name, other, "grubnoggin"], pa.large_string()))
+    score = np.bincount(text, weights=weights[key], minlength=3)
+    assert abs(score[0] - score[1]) < 0.3 < 1 < score[2]
+
+
+def test_a_group_name_stands_in_one_list():
+    names = [name for group in toxicity.GROUPS for name in group]
+    assert len(names) == len(set(names)) and all(len(group) > 1 for group in toxicity.GROUPS)
+
+
 def test_languages_of_held_out_rows(spark):
     stock = {"xa": "the river of stones and", "xb": "der fluß von steinen und"}
     rows = [(i, prose(i, 60, stock[k]), k, "") for i in range(200) for k in [("xa", "xb")[i % 2]]]
