@@ -64,18 +64,19 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.
         row = end
 
 
-def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(raw: np.ndarray, offsets: np.ndarray, *, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and each text's first word index
     (one entry more than texts)."""
-    starts, (hashes,) = stems(raw, offsets, ~_SPACE)
+    starts, (hashes,) = stems(raw, offsets, ~_SPACE, fold_case=fold_case)
     return hashes, np.searchsorted(starts, offsets)
 
 
 def stems(
-    raw: np.ndarray, offsets: np.ndarray, of_word: np.ndarray, sizes: tuple[int, ...] = ()
+    raw: np.ndarray, offsets: np.ndarray, of_word: np.ndarray, sizes: tuple[int, ...] = (), *, fold_case: bool = True
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Where words begin, then hashes of the words and of their first `size` bytes
-    for each of `sizes`.  A word that is no longer than a size has 0 there."""
+    for each of `sizes`.  A word that is no longer than a size has 0 there.  Without
+    `fold_case`, a word's capitals count."""
     n = len(raw)
     if n == 0:
         return np.zeros(0, np.int64), [np.zeros(0, np.uint64)] * (1 + len(sizes))
@@ -88,7 +89,7 @@ def stems(
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_LOWER[raw] * power[:n], dtype=np.uint64, out=total[1:])
+    np.cumsum((_BYTE_LOWER if fold_case else _BYTE)[raw] * power[:n], dtype=np.uint64, out=total[1:])
     hashes = [mix((total[ends] - total[starts]) * inverse[starts])]
     for size in sizes:
         stem = (total[np.minimum(starts + size, n)] - total[starts]) * inverse[starts]
