@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import baselines, network
-from panelcast.models.boosting import BoostPreset, boost_per_target, fit_lad_boost
+from panelcast.models import baselines, boosting, network
+from panelcast.models.boosting import BoostPreset, boost_per_target
 from panelcast.models.metrics import ensemble_median_of, holdout_mae_of
 from panelcast.operators import activity, diagnostics, history
 from panelcast.plans import features as fe
@@ -41,17 +41,34 @@ def test_ridge_matches_closed_form(spark):
     assert m["intercept"] == pytest.approx(y.mean() - x.mean(0) @ w, abs=1e-9)
 
 
-def test_lad_boost_beats_constant_median(spark):
-    from pyspark.ml.feature import VectorAssembler
+@pytest.mark.parametrize("kind", [{"leaves": (8,)}, {"depth": 3}])
+def test_boosting_beats_constant_median(spark, tmp_path, kind):
     df = _planted(spark)
-    data = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df) \
-        .select(F.struct("id").alias("key"), "features", "y", "train")
-    preset = BoostPreset(rounds=(15,), rate=0.3, patience=15, depth=3, min_leaf=5)
-    m = fit_lad_boost(data, "y", 15, preset)
+    preset = BoostPreset(rounds=(15,), rate=0.3, patience=15, min_leaf=5, **kind)
+    args = (["a", "b", "c", "d"], preset, F.col("train"), ~F.col("train"), str(tmp_path), ["y"])
+    (m,) = boosting.fit_boosters(df, *args)
     hold = df.where(~F.col("train")).toPandas()
     const = float(np.abs(hold["y"] - df.where("train").toPandas()["y"].median()).mean())
-    assert m.holdout_mae[m.best_round - 1] < 0.8 * const
-    assert m.holdout_mae[0] < const      # the first round already improves on the start value
+    assert m.error < 0.8 * const
+    # The saved copy is what scores, and reproduces the error that the fit saw.
+    again = boosting.load_booster(spark, str(tmp_path), preset.name, "y")
+    preds = boosting.predict_boosted(df, [again], ["id"]).toPandas().set_index("id")["pred1"]
+    assert np.abs(hold["y"] - preds[hold["id"]].to_numpy()).mean() == pytest.approx(m.error, abs=1e-9)
+    assert (again.predict(hold[["a", "b", "c", "d"]].to_numpy()) == m.predict(hold[["a", "b", "c", "d"]].to_numpy())).all()
+
+
+def test_boosting_is_the_same_on_several_tasks(spark, tmp_path, monkeypatch):
+    df = _planted(spark)
+    preset = BoostPreset(rounds=(6,), rate=0.3, patience=6, leaves=(8,), min_leaf=5)
+
+    def fitted(rows_per_task):
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+        return boosting.fit_boosters(df, ["a", "b", "c", "d"], preset, F.col("train"), ~F.col("train"), f"{tmp_path}/{rows_per_task}", ["y"])[0]
+
+    one, three = fitted(10_000), fitted(500)
+    # The first tree splits on counts alone, so it is equal; medians of leaves may differ by a rank.
+    assert (one.trees[1].column == three.trees[1].column).all() and (one.trees[1].cut == three.trees[1].cut).all()
+    assert three.error == pytest.approx(one.error, rel=0.05)
 
 
 def test_boosting_learns_from_rare_values(spark):
@@ -59,7 +76,7 @@ def test_boosting_learns_from_rare_values(spark):
     spec = PanelSpec(entity="id", date="day", targets=("y",))
     rows = [(i, D(2021, 1, 1 + i // 100 % 20), float(i % 100 == 0), 40.0 if i % 100 == 0 else 1.0) for i in range(4000)]
     matrix = spark.createDataFrame(rows, "id long, day date, rare double, y double")
-    preset = BoostPreset(rounds=(3,), rate=0.5, patience=3, depth=2, min_leaf=5)
+    preset = BoostPreset(rounds=(3,), rate=0.5, patience=3, leaves=(4,), min_leaf=5)
     preds, _ = boost_per_target(spark, matrix, ["rare"], preset, cut=D(2021, 1, 16), spec=spec)
     assert preds.where("id % 100 = 0").agg(F.min("pred1")).first()[0] > 20
     assert preds.where("id % 100 > 0").agg(F.max("pred1")).first()[0] == 1
