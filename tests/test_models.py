@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,15 +88,7 @@ def test_network_gradient_matches_finite_differences():
     p = network.init_params(n_in, n_out, cfg)
     x = rng.normal(size=(7, n_in))
     y = rng.normal(size=(7, n_out)) * 3
-    batch = pa.RecordBatch.from_pydict({
-        "x": pa.array([list(r) for r in x], pa.list_(pa.float64())),
-        "y1": pa.array(y[:, 0]), "y2": pa.array(y[:, 1]), "train": pa.array([True] * 7)})
-
-    class Box:
-        value = network._flatten(p)
-
-    out = next(network._epoch_fn(Box, n_in, n_out, hidden, (0.0, 100.0))(iter([batch])))
-    grad = np.asarray(out.column("grad").to_pylist()[0])
+    grad = network.summed_gradient(p, x, y, np.ones(7, bool), (0.0, 100.0))[:network._flatten(p).size]
 
     def loss(theta):
         q = network._unflatten(theta, p)
