@@ -108,7 +108,7 @@ def _pick(frame: str, stat: str, i: int) -> Column:
 
 
 def expanding_columns(stats: DataFrame, spec: PanelSpec = BASEBALL) -> list[Column]:
-    """History table columns: median, mean and both regime medians, 0 when empty."""
+    """History table columns: median and mean of all rows and of both regimes, 0 when empty."""
     cols = []
     for i, t in enumerate(spec.targets, 1):
         cols += [
@@ -116,6 +116,8 @@ def expanding_columns(stats: DataFrame, spec: PanelSpec = BASEBALL) -> list[Colu
             _zero(_raw_name("exp", "mean", "all", i)).alias(f"{t}_mean"),
             _zero(_raw_name("exp", "med", "y", i)).alias(f"{t}_y_game"),
             _zero(_raw_name("exp", "med", "n", i)).alias(f"{t}_n_game"),
+            _zero(_raw_name("exp", "mean", "y", i)).alias(f"{t}_y_game_mean"),
+            _zero(_raw_name("exp", "mean", "n", i)).alias(f"{t}_n_game_mean"),
         ]
     return cols
 
@@ -302,7 +304,9 @@ EXPANDING_HISTORY_SQL = f"WITH {ACTIVE_PANEL_SQL}\nSELECT date, playerId, " + ",
     f"coalesce(median({_reg(f'target{i}', 'all')}) {_win('exp')}, 0) AS target{i}_med, "
     f"coalesce(avg({_reg(f'target{i}', 'all')}) {_win('exp')}, 0) AS target{i}_mean, "
     f"coalesce(median({_reg(f'target{i}', 'y')}) {_win('exp')}, 0) AS target{i}_y_game, "
-    f"coalesce(median({_reg(f'target{i}', 'n')}) {_win('exp')}, 0) AS target{i}_n_game"
+    f"coalesce(median({_reg(f'target{i}', 'n')}) {_win('exp')}, 0) AS target{i}_n_game, "
+    f"coalesce(avg({_reg(f'target{i}', 'y')}) {_win('exp')}, 0) AS target{i}_y_game_mean, "
+    f"coalesce(avg({_reg(f'target{i}', 'n')}) {_win('exp')}, 0) AS target{i}_n_game_mean"
     for i in range(1, 5)
 ) + "\nFROM ap"
 
