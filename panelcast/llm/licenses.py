@@ -174,36 +174,32 @@ def license_notices(
         "notice", "n.license", F.array_distinct(in_order).alias("wanted"), in_order.alias("in_order"), telling.alias("telling")
     )
     templates = write_table(templates.coalesce(1), "license-templates")
-    keys = bounded_broadcast(templates.select("notice", F.explode(bands(F.col("in_order"))).alias("band")))
-
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-
-    def shingles(text: str) -> Column:
-        return let(letter_words(F.col(text)), lambda w: gram_hashes(w, SHINGLE_WORDS))
-
-    retrieved = (
-        texts.select("id", F.explode(let(shingles("text"), bands)).alias("band"))
-        .join(keys, "band")
-        .groupBy("id")
-        .agg(F.collect_set("notice").alias("notices"))
-        .where("id is not null")
-    )
-    retrieved = write_table(retrieved, "license-candidates")
-    # Only notices whose telling words all stand in the text are laid beside it.
-    told_by = [r.telling for r in templates.orderBy("notice").select("telling").collect()]
-    any_telling = F.lit(sorted({t for x in told_by for t in x})).cast("array<long>")
-    needed = F.array(*[F.array(*map(F.lit, x)).cast("array<long>") for x in told_by])
-
-    def possible(told: Column) -> Column:
-        return F.filter("notices", lambda n: F.size(F.array_except(F.get(needed, n), told)) == 0)
+    # The templates are constants, so a text is compared with all of them where it lies.
+    known = templates.orderBy("notice").select("telling", bands(F.col("in_order")).alias("bands")).collect()
+    having: dict[int, list[int]] = {}
+    for notice, row in enumerate(known):
+        for band in row.bands:
+            having.setdefault(band, []).append(notice)
+    every_band = F.lit(list(having)).cast("array<long>")
+    notices_of = F.map_from_arrays(every_band, F.array(*[F.lit(n).cast("array<int>") for n in having.values()]))
+    any_telling = F.lit(sorted({t for row in known for t in row.telling})).cast("array<long>")
+    needed = F.array(*[F.array(*map(F.lit, row.telling)).cast("array<long>") for row in known])
+
+    def retrieved(has: Column) -> Column:
+        """Notices that share a band with the text and whose telling words all stand in it."""
+        found = let(
+            F.array_intersect(bands(has), every_band),
+            lambda b: F.when(F.size(b) > 0, F.array_distinct(F.flatten(F.transform(b, lambda x: F.element_at(notices_of, x))))),
+        )
+        return let(
+            F.struct(found.alias("notices"), F.array_intersect(has, any_telling).alias("told")),
+            lambda x: F.filter(x["notices"], lambda n: F.size(F.array_except(F.get(needed, n), x["told"])) == 0),
+        )
 
-    beside = (
-        texts.join(bounded_broadcast(retrieved.select("id")), "id", "left_semi")
-        .join(retrieved, "id")
-        .select("id", "notices", shingles("text").alias("has"))
-        .select("id", "has", F.explode(let(F.array_intersect("has", any_telling), possible)).alias("notice"))
-        .join(bounded_broadcast(templates), "notice")
-    )
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
+    shingles = let(letter_words(F.col("text")), lambda w: gram_hashes(w, SHINGLE_WORDS))
+    pairs = let(shingles, lambda has: F.transform(retrieved(has), lambda n: F.struct(n.alias("notice"), has.alias("has"))))
+    beside = texts.select("id", F.inline(pairs)).join(bounded_broadcast(templates), "notice")
     starts = F.filter(
         F.transform("has", lambda s, i: F.when(F.array_contains("wanted", s), i)), lambda i: i.isNotNull()
     )
