@@ -29,6 +29,8 @@ THRESHOLD = 0.3
 # best of so many candidates would show anyway.
 LEAST_EVIDENCE = 2.0
 COUNTERFACTUAL_WEIGHT = 10.0
+# Share of word pairs from which on two texts are near copies.
+COPY = 0.8
 
 # Names of groups that may stand in for one another in a sentence, by language and form.
 # A name that two languages share stands in one list only.
@@ -132,15 +134,29 @@ class Features:
         return np.divmod(every, max(1, len(self.keys)))
 
 
-def _distinct(texts: pa.Array) -> np.ndarray:
-    """Rows that are left when near copies count once: one MinHash over word pairs."""
-    lowest = []
-    for _, raw, offsets in chunks(texts):
+def _distinct(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Rows that are left when near copies with the same label count once.
+
+    Texts that share the lowest hash of their word pairs are compared by all pairs.  Only a text
+    that has at least `COPY` of them in common with one already kept is passed over."""
+    kept: dict[tuple[float, int], list[np.ndarray]] = {}
+    rows = []
+    for row, raw, offsets in chunks(texts):
         starts, (h,) = stems(raw, offsets, ALPHANUMERIC)
         pair = mix(h + np.roll(h, -1) * np.uint64(3))
         first = np.searchsorted(starts, offsets)
-        lowest += [pair[a : max(a + 1, b - 1)].min() if b > a else np.uint64(0) for a, b in zip(first[:-1], first[1:])]
-    return np.sort(np.unique(np.array(lowest, np.uint64), return_index=True)[1])
+        for i, (a, b) in enumerate(zip(first[:-1], first[1:]), row):
+            own = np.unique(pair[a : max(a + 1, b - 1)]) if b > a else np.zeros(1, np.uint64)
+            like = kept.setdefault((labels[i], int(own[0])), [])
+            for other in like:
+                if min(len(own), len(other)) >= COPY * max(len(own), len(other)):
+                    shared = len(np.intersect1d(own, other, assume_unique=True))
+                    if shared >= COPY * (len(own) + len(other) - shared):
+                        break
+            else:
+                like.append(own)
+                rows.append(i)
+    return np.array(rows, np.int64)
 
 
 def _frequent(texts: pa.Array, least: int) -> np.ndarray:
@@ -168,8 +184,9 @@ def _swapped(texts: list[str]) -> tuple[list[str], list[str]]:
 def fit(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
     """(feature keys, weights, bias).  Without texts of both kinds, the bias alone."""
     column = pa.array(texts, pa.large_string())
-    rows = _distinct(column)
-    column, y = column.take(pa.array(rows)), np.asarray(toxic, float)[rows]
+    y = np.asarray(toxic, float)
+    rows = _distinct(column, y)
+    column, y = column.take(pa.array(rows)), y[rows]
     share = (y.sum() + 0.5) / (len(y) + 1)
     bias = float(np.log(share / (1 - share)))
     none = np.zeros(0, np.uint64), np.zeros(0), bias
@@ -233,8 +250,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """One row per document: (id_col, held_out, score, predicted).
 
-    Fits on at most `fit_texts` labelled texts that aren't held out, then scores every
-    whole text.  Null and empty texts get the score of a text without any sign.  Where
+    Fits on at most `fit_texts` labelled texts that aren't held out, near copies with the same
+    label counting once, then scores every whole text.  Null and empty texts get the score of a text without any sign.  Where
     ids are missing or repeat, `row_col` names a column that tells rows apart; it is
     returned too."""
     own = [F.col(row_col).alias("row")] if row_col else []
