@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from panelcast.functions.joins import bounded_broadcast
 from panelcast.llm.decontamination import passage_hits
@@ -22,14 +23,22 @@ from panelcast.llm.quality import quality_scores
 from panelcast.llm.toxicity import toxicity_scores
 from panelcast.session import write_table
 
-
 # Number of a row within a stage.
-ROW = "document_row"
+ROW = "__document_row__"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written so that it stays the same."""
-    return write_table(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """The documents with a number for each row, by its file and its place there.
+
+    It is the same whenever they are read again.  Documents that aren't read from Parquet files are
+    written first."""
+    try:
+        place = docs.select("*", F.col("_metadata.file_path").alias("__file__"), F.col("_metadata.row_index").alias(ROW))
+    except AnalysisException:
+        return _numbered(write_table(docs, "documents"))
+    files = place.select("__file__").distinct().select("__file__", (F.row_number().over(Window.orderBy("__file__"))).alias("__n__"))
+    numbered = place.join(bounded_broadcast(write_table(files, "document-files")), "__file__")
+    return numbered.withColumn(ROW, F.shiftleft(F.col("__n__").cast("long"), 32) + F.col(ROW)).select(*docs.columns, ROW)
 
 
 def _without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
