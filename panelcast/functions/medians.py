@@ -102,3 +102,34 @@ def _middle_values(values: DataFrame, groups: DataFrame, keys: list[str], names:
     return ranked.groupBy(*keys).agg(*[
         ((at(i, F.floor((F.col("n") - 1) / 2)) + at(i, F.floor(F.col("n") / 2))) / 2).alias(name)
         for i, name in enumerate(names)])
+
+
+def counted_medians(counts: DataFrame, keys: Sequence[str], parts: int = 100) -> DataFrame:
+    """(*keys, med, mean): exact median and mean per group of (*keys, value, n) rows, where `n` is how
+    often the group has the non-null `value`.
+
+    A group can hold any number of values.  Its values are split at quantiles into `parts` of about
+    equal size, sums over the parts tell which one or two hold the middle, and only those are sorted."""
+    keys = list(keys)
+    steps = F.array(*[F.lit(i / parts) for i in range(1, parts)])
+    groups = write_table(counts.groupBy(*keys).agg(
+        F.percentile_approx("value", steps, DEFAULT_ACCURACY).alias("edges"), F.sum("n").alias("total"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")), "median-edges")
+    part = F.size(F.filter("edges", lambda edge: edge < F.col("value"))).alias("part")
+    placed = counts.join(bounded_broadcast(groups), keys).select(*keys, "value", "n", "total", part)
+    low, high = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+
+    def upto(*by: str) -> Window:
+        return Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    held = placed.groupBy(*keys, "part", "total").agg(F.sum("n").alias("held"))
+    held = held.withColumn("start", F.sum("held").over(upto(*keys).orderBy("part")) - F.col("held"))
+    middle = write_table(held.where((F.col("start") <= high) & (F.col("start") + F.col("held") > low)).select(*keys, "part", "start"), "median-parts")
+    ranked = placed.join(bounded_broadcast(middle), [*keys, "part"]).withColumn(
+        "end", F.col("start") + F.sum("n").over(upto(*keys, "part").orderBy("value")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("end") > rank) & (F.col("end") - F.col("n") <= rank), F.col("value")))
+
+    found = ranked.groupBy(*keys).agg(((at(low) + at(high)) / 2).alias("med"))
+    return groups.join(found, keys).select(*keys, "med", "mean")

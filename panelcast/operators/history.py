@@ -54,9 +54,9 @@ def _raw_name(frame: str, stat: str, regime: str, i: int) -> str:
     return f"{frame}_{stat}_{regime}_{i}"
 
 
-def _median_udf(spec: PanelSpec, frames: tuple[str, ...], rows: int, passthrough: list[str]):
+def _median_udf(spec: PanelSpec, frames: tuple[str, ...], rows: int, passthrough: list[str], regimes: tuple[str, ...]):
     n = len(spec.targets)
-    med_cols = [_raw_name(f, "med", r, i) for f in frames for r in REGIMES for i in range(1, n + 1)]
+    med_cols = [_raw_name(f, "med", r, i) for f in frames for r in regimes for i in range(1, n + 1)]
 
     def per_entity(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(spec.date, kind="mergesort").reset_index(drop=True)
@@ -65,7 +65,8 @@ def _median_udf(spec: PanelSpec, frames: tuple[str, ...], rows: int, passthrough
         for i, t in enumerate(spec.targets, 1):
             s = pdf[t].astype("float64")
             series = {"all": s, "y": s.where(active), "n": s.where(~active)}
-            for r, v in series.items():
+            for r in regimes:
+                v = series[r]
                 for f in frames:
                     roll = v.expanding(min_periods=1) if f == "exp" else v.rolling(rows, min_periods=1)
                     out[_raw_name(f, "med", r, i)] = roll.median().shift(1)
@@ -75,7 +76,7 @@ def _median_udf(spec: PanelSpec, frames: tuple[str, ...], rows: int, passthrough
 
 
 def point_in_time_stats(ap: DataFrame, spec: PanelSpec = BASEBALL, frames: tuple[str, ...] = ("exp", "roll"),
-                        rows: int = ROLLING_ROWS) -> DataFrame:
+                        rows: int = ROLLING_ROWS, regimes: tuple[str, ...] = REGIMES) -> DataFrame:
     """Raw history statistics per panel row (nulls where the frame is empty).
 
     Input: one row per (date, entity) with the targets and `active`.
@@ -83,7 +84,7 @@ def point_in_time_stats(ap: DataFrame, spec: PanelSpec = BASEBALL, frames: tuple
     means = []
     for f in frames:
         w = _frame(spec, f, rows)
-        for r in REGIMES:
+        for r in regimes:
             for i, t in enumerate(spec.targets, 1):
                 means.append(F.avg(_regime(F.col(t).cast("double"), r)).over(w).alias(_raw_name(f, "mean", r, i)))
     base = ap.select(spec.entity, spec.date, F.col("active").cast("int").alias("active"),
@@ -91,7 +92,7 @@ def point_in_time_stats(ap: DataFrame, spec: PanelSpec = BASEBALL, frames: tuple
     # The window shuffles by entity; the grouped pass below reuses that layout.
     with_means = base.select("*", *means)
     passthrough = ["active", *spec.targets, *[c for c in with_means.columns if "_mean_" in c]]
-    fn, med_cols = _median_udf(spec, frames, rows, passthrough)
+    fn, med_cols = _median_udf(spec, frames, rows, passthrough, regimes)
     fields = [T.StructField(c, with_means.schema[c].dataType) for c in [spec.entity, spec.date, *passthrough]]
     fields += [T.StructField(c, T.DoubleType()) for c in med_cols]
     return with_means.groupBy(spec.entity).applyInPandas(fn, T.StructType(fields))

@@ -59,6 +59,8 @@ YEAR_WINDOWS: tuple[DateRange, ...] = (
     (d("2020-07-23"), d("2020-08-22")),
     (d("2021-04-01"), d("2021-06-10")),
 )
+# Serving knows the whole current season, so its last window stays open.
+SERVING_YEAR_WINDOWS: tuple[DateRange, ...] = YEAR_WINDOWS[:-1] + ((d("2021-04-01"), None),)
 
 BASELINE_SPLIT = d("2020-01-01")      # median baseline: train before, validate on and after
 MODEL_SPLIT = d("2021-06-10")         # learners: train before, hold out on and after
