@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,14 +125,16 @@ class Features:
         pairs = [np.zeros(0, np.int64)]
         for row, raw, offsets in chunks(texts):
             starts, hashes = stems(raw, offsets, ALPHANUMERIC, STEM_BYTES)
+            here = [np.zeros(0, np.int64)]
             for h in hashes if len(self.keys) else []:
                 at = np.flatnonzero(self._likely[h >> np.uint64(44)])
                 place = np.minimum(np.searchsorted(self.keys, h[at]), len(self.keys) - 1)
                 same = self.keys[place] == h[at]
                 text = row + np.searchsorted(offsets, starts[at[same]], "right") - 1
-                pairs.append(text * len(self.keys) + place[same])
-        every = np.unique(np.concatenate(pairs))
-        return np.divmod(every, max(1, len(self.keys)))
+                here.append(text * len(self.keys) + place[same])
+            # No text goes on in the next chunk, so its repeats end here.
+            pairs.append(np.unique(np.concatenate(here)))
+        return np.divmod(np.concatenate(pairs), max(1, len(self.keys)))
 
 
 def _distinct(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
@@ -173,9 +176,12 @@ def _frequent(texts: pa.Array, least: int) -> np.ndarray:
     return keys[(counts >= least) & (keys != 0)]
 
 
-def _swapped(texts: list[str]) -> tuple[list[str], list[str]]:
+def _swapped(texts: pa.Array) -> tuple[list[str], list[str]]:
     """Sentences that name a group, and the same with the next group's name."""
     after = {name: group[(i + 1) % len(group)] for group in GROUPS for i, name in enumerate(group)}
+    # Arrow's search takes the same time for any number of names, so it picks the texts to look at.
+    among = rf"(^|\PL)({'|'.join(map(re.escape, after))})(\PL|$)"
+    texts = texts.filter(pc.match_substring_regex(texts, among, ignore_case=True)).to_pylist()
     named = re.compile(rf"\b({'|'.join(after)})\b", re.IGNORECASE)
     given = [s for t in texts if named.search(t) for s in re.split(r"(?<=[.!?\n])", t) if named.search(s)]
     return given, [named.sub(lambda m: after[m[0].lower()], s) for s in given]
@@ -203,7 +209,7 @@ def fit(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, np.ndarray, flo
     if not size:
         return none
     text, key = features.found(column)
-    given, other = (features.found(pa.array(s, pa.large_string())) for s in _swapped(column.to_pylist()))
+    given, other = (features.found(pa.array(s, pa.large_string())) for s in _swapped(column))
     swaps = max(1, int(max(given[0].max(initial=-1), other[0].max(initial=-1))) + 1)
 
     # Full-batch gradient descent with momentum (Adam).
