@@ -32,7 +32,8 @@ def event_changes(panel_df: DataFrame, events: DataFrame, spec: PanelSpec = BASE
         "kind", "code", spec.entity, F.col(spec.date).alias("event_date"), F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("offset"))
     days = days.withColumn(spec.date, F.date_add("event_date", F.col("offset")))
     first = Window.partitionBy(*ids).orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.join(past, spec.key).select("kind", "code", "offset", *[
+    # Events times days of the window grow with the data, but look small to the planner, which would broadcast them.
+    return days.join(past.hint("merge"), spec.key).select("kind", "code", "offset", *[
         (F.col(t) - F.first(level).over(first)).alias(f"change{i}") for i, (t, level) in enumerate(zip(spec.targets, levels), 1)])
 
 

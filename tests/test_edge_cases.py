@@ -10,6 +10,7 @@ from panelcast.functions.medians import grouped_stats
 from panelcast.functions.scalar import clip, digits_to_int, lenient_int, middle_of, one_hot
 from panelcast.operators.activity import daily_rollup
 from panelcast.operators.encoding import event_encoding_of, event_maxima
+from panelcast.operators.event_study import event_changes
 from panelcast.operators.history import point_in_time_stats, snapshot_of
 from panelcast.operators.lags import seed_state, step_days, step_state
 from panelcast.operators.scaling import narrow_plan
@@ -230,3 +231,14 @@ def test_one_hot_has_a_flag_for_the_rest(spark):
     df = spark.createDataFrame([("A",), ("a",), (None,), ("B",)], "c string")
     assert [tuple(r) for r in df.select(*one_hot("c", ["A", "B"], "x")).collect()] == [
         (1, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 0)]
+
+
+def test_event_windows_are_never_broadcast(spark):
+    rows = [(D(2020, 1, d), 1, float(v)) for d, v in ((1, 1), (2, 3), (10, 9))]
+    from panelcast.spec import PanelSpec
+    spec = PanelSpec(targets=("target1",))
+    events = spark.createDataFrame([("award", "MVP", D(2020, 1, 10), 1)], "kind string, code string, date date, playerId bigint")
+    changes = event_changes(spark.createDataFrame(rows, "date date, playerId bigint, target1 double"), events, spec)
+    assert [tuple(r) for r in changes.collect()] == [("award", "MVP", 0, 7.0)]
+    # A day per event and offset can be far more than one machine holds.
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
