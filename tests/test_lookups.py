@@ -2,7 +2,7 @@
 
 import os
 
-from panelcast.functions.medians import counted_medians
+from panelcast.functions.medians import counted_medians, edges_below
 from panelcast.operators.encoding import event_encoding_of, month_encoding_of, status_encoding_of, weekday_encoding_of, year_encoding_of
 from panelcast.operators.history import snapshot_of
 from panelcast.plans.lookups import LOOKUPS, LookupStore, lookup_refresh
@@ -25,6 +25,16 @@ def test_medians_of_counted_values(spark):
     assert got["b"] == (500.0, (500500 + 500) / 1001)
 
 
+def test_a_value_is_placed_between_edges(spark):
+    edges = [-2.0, 0.0, 0.0, 1.5, 7.0]
+    values = [-3.0, -2.0, -1.0, 0.0, 0.5, 1.5, 6.0, 7.0, 8.0]
+    for upto in range(len(edges) + 1):
+        some = edges[:upto]
+        rows = spark.createDataFrame([(v, some) for v in values], "value double, edges array<double>")
+        got = rows.select("value", edges_below(rows.edges, rows.value, len(edges)).alias("n")).collect()
+        assert [r.n for r in got] == [sum(e < r.value for e in some) for r in got]
+
+
 def test_refreshed_lookups_equal_a_full_fit(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "odd")
     got = _cells(lookup_refresh(spark, root, str(tmp_path / "state")))
