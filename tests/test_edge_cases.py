@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.medians import grouped_stats
 from panelcast.functions.scalar import clip, digits_to_int, lenient_int, middle_of, one_hot
 from panelcast.operators.activity import daily_rollup
-from panelcast.operators.encoding import event_encoding_of, event_maxima
+from panelcast.operators.encoding import attach_status_of, event_encoding_of, event_maxima
 from panelcast.operators.event_study import event_changes
 from panelcast.operators.history import point_in_time_stats, snapshot_of
 from panelcast.operators.lags import seed_state, step_days, step_state
@@ -242,3 +242,14 @@ def test_event_windows_are_never_broadcast(spark):
     assert [tuple(r) for r in changes.collect()] == [("award", "MVP", 0, 7.0)]
     # A day per event and offset can be far more than one machine holds.
     assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_status_lookup_is_broadcast(spark):
+    from panelcast.spec import PanelSpec
+    spec = PanelSpec(targets=("target1",))
+    panel = spark.createDataFrame([(D(2020, 8, 1), 1, 2.0), (D(2020, 8, 2), 1, 3.0)], "date date, playerId bigint, target1 double")
+    row = (D(2020, 8, 1), 1, "A", "Active", 501, None)
+    rosters = spark.createDataFrame([row, row], "date date, playerId bigint, statusCode string, status string, teamId bigint, gameDate date")
+    out = attach_status_of(panel, rosters, spark.createDataFrame([("A", 7.0)], "statusCode string, status_t1 double"), spec)
+    assert sorted(r.status_t1 for r in out.collect()) == [0.0, 7.0]
+    assert out._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == 1
