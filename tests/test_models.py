@@ -6,12 +6,14 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import baselines, boosting, network
+from panelcast.models import baselines, boosting, forest, network
 from panelcast.models.boosting import BoostPreset, boost_per_target
 from panelcast.models.metrics import ensemble_median_of, holdout_mae_of
+from panelcast.models.trees import Peers, binned, column_cuts
 from panelcast.operators import activity, diagnostics, history
 from panelcast.plans import features as fe
 from panelcast.spec import PanelSpec
@@ -99,6 +101,20 @@ def test_network_gradient_matches_finite_differences():
     assert np.allclose(grad, num, atol=1e-4)
 
 
+def test_forest_keeps_no_cells_of_idle_rows():
+    rng = np.random.default_rng(0)
+    x = np.where(np.arange(3000)[:, None] % 10 == 0, rng.integers(1, 9, (3000, 4)), 0).astype(float)
+    y = np.where(x[:, 2] > 4, 10.0, 1.0)
+    y[5] = np.nan
+    cuts = [column_cuts(range(1, 9))] * 4
+    data = forest._Cells(np.ascontiguousarray(binned(x, cuts).T), [len(c) + 1 for c in cuts], Peers(None, ""))
+    assert len(data.row) == 4 * 300
+    grown = forest._grow(data, y, [np.random.default_rng(tree) for tree in range(3)], 2, Peers(None, ""))
+    for cell, value in grown:
+        assert data.column[cell[0]] == 2 and cuts[2][cell[0] - data.starts[2]] == 4
+        assert np.allclose(value[1:3], [1.0, 10.0]) and (cell[1:] == -1).all()
+
+
 def test_ensemble_ignores_input_order(spark):
     spec = PanelSpec(targets=("t",))
 
