@@ -101,6 +101,13 @@ def test_network_gradient_matches_finite_differences():
     assert np.allclose(grad, num, atol=1e-4)
 
 
+def test_ridge_takes_a_penalty_per_target(spark):
+    df = _planted(spark).withColumn("z", F.col("y") * 2 + F.col("c"))
+    both = baselines.fit_ridge(df, ["a", "b"], ["y", "z"], (1.0, 500.0))
+    for target, alpha in (("y", 1.0), ("z", 500.0)):
+        assert np.allclose(both[target]["coef"], baselines.fit_ridge(df, ["a", "b"], [target], alpha)[target]["coef"])
+
+
 def test_forest_keeps_no_cells_of_idle_rows():
     rng = np.random.default_rng(0)
     x = np.where(np.arange(3000)[:, None] % 10 == 0, rng.integers(1, 9, (3000, 4)), 0).astype(float)
