@@ -122,6 +122,20 @@ def test_forest_keeps_no_cells_of_idle_rows():
         assert np.allclose(value[1:3], [1.0, 10.0]) and (cell[1:] == -1).all()
 
 
+def test_packed_rows_have_the_gradient_of_all_rows():
+    rng = np.random.default_rng(0)
+    idle = rng.random(2000) < 0.7
+    x = np.where(idle[:, None] & (np.arange(100) < 80), 0.0, rng.normal(size=(2000, 100)))
+    y = np.where(rng.random((2000, 2)) < 0.1, np.nan, rng.normal(size=(2000, 2)) * 3)
+    train = rng.random(2000) < 0.8
+    batch = pa.RecordBatch.from_arrays([pa.array(list(x)), pa.array(y[:, 0]), pa.array(y[:, 1]), pa.array(train)], names=["x", "y1", "y2", "train"])
+    (packed,) = network._pack(iter([batch]), 2)
+    assert packed.nbytes < x.nbytes / 3
+    p = network.init_params(100, 2, network.NetConfig(hidden=3))
+    found = network.summed_gradient(p, *network._unpack(packed, 100, 2), (0.0, 100.0))
+    assert np.allclose(found, network.summed_gradient(p, x, y, train, (0.0, 100.0)), rtol=1e-3, atol=1e-2)
+
+
 def test_ensemble_ignores_input_order(spark):
     spec = PanelSpec(targets=("t",))
 
