@@ -72,6 +72,28 @@ def test_boosting_is_the_same_on_several_tasks(spark, tmp_path, monkeypatch):
     assert three.error == pytest.approx(one.error, rel=0.05)
 
 
+def test_boosting_holds_rows_once_for_all_targets(spark, tmp_path, monkeypatch):
+    df = _planted(spark).withColumn("z", F.col("a") - F.col("y"))
+    preset = BoostPreset(rounds=(6, 4), rate=0.3, patience=6, depth=3, min_leaf=5)
+    stages, fit = [], boosting.partial
+
+    def counted(run, **settings):
+        if run is boosting._fit:
+            stages.append(list(settings["limits"]))
+        return fit(run, **settings)
+
+    def fitted(rows_per_task):
+        monkeypatch.setattr(boosting, "ROWS_PER_TASK", rows_per_task)
+        return boosting.fit_boosters(df, ["a", "b", "c", "d"], preset, F.col("train"), ~F.col("train"), f"{tmp_path}/{rows_per_task}", ["y", "z"])
+
+    apart = fitted(10_000)
+    monkeypatch.setattr(boosting, "partial", counted)
+    together = fitted(500)
+    assert stages == [[0, 1]]
+    for one, other in zip(apart, together):
+        assert (one.target, one.rounds_run) == (other.target, other.rounds_run) and one.error == pytest.approx(other.error, abs=1e-9)
+
+
 def test_boosting_learns_from_rare_values(spark):
     """Made-up rows: a feature that is 0 on 99 of 100 rows decides the label."""
     spec = PanelSpec(entity="id", date="day", targets=("y",))
