@@ -12,8 +12,8 @@ from panelcast.operators.activity import daily_rollup
 from panelcast.operators.encoding import attach_status_of, event_encoding_of, event_maxima
 from panelcast.operators.event_study import event_changes
 from panelcast.operators.history import point_in_time_stats, snapshot_of
-from panelcast.operators.lags import seed_state, step_days, step_state
-from panelcast.operators.scaling import narrow_plan
+from panelcast.operators.lags import lag_columns, seed_state, step_days, step_state
+from panelcast.operators.scaling import fit_scaler, narrow_plan
 from panelcast.sources.feeds import cell_state, lenient
 
 D = dt.date
@@ -253,3 +253,28 @@ def test_only_the_status_lookup_is_broadcast(spark):
     out = attach_status_of(panel, rosters, spark.createDataFrame([("A", 7.0)], "statusCode string, status_t1 double"), spec)
     assert sorted(r.status_t1 for r in out.collect()) == [0.0, 7.0]
     assert out._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == 1
+
+
+def test_scaler_covers_lags_that_are_not_in_the_table(spark):
+    rows = [(p, D(2021, 4, d), None if d == 3 else float(d * p), 5.0) for p in range(1, 40) for d in range(1, 1 + p % 7)]
+    df = spark.createDataFrame(rows, "playerId long, date date, a double, b double").repartition(5)
+    # Batches of four rows cut through a player's days.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        found = fit_scaler(df, ["a", "b"], ["a"]).first().asDict()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    lags = df.select("a", "b", *lag_columns(["a"]))
+    names = ["a", "b", "lag1_a", "lag2_a", "lag3_a"]
+    truth = lags.agg(*[f(c).alias(f"{n}__{c}") for c in names for n, f in (("min", F.min), ("std", F.stddev_samp))]).first().asDict()
+    assert found == pytest.approx(truth, rel=1e-12)
+    assert found["std__b"] == 0
+
+
+def test_rollup_hashes_statistics(spark):
+    box = spark.createDataFrame([], "date date, playerId bigint, gamePk bigint, gameTimeUTC timestamp, "
+                                    "positionCode int, hits double, home int, battingOrder int")
+    plan = daily_rollup(box, stats=("hits",))._jdf.queryExecution().executedPlan().toString()
+    # Other kinds of aggregate sort the rows once there are many player-days.
+    steps = [line for line in plan.splitlines() if "max(hits" in line]
+    assert steps and all(" HashAggregate(" in line for line in steps)
